@@ -54,3 +54,34 @@ def cut_lineage(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage of a DataFrame that several branches of a plan reuse,
+    computing it exactly once (a reliable checkpoint would compute it twice
+    unless cached) and keeping the result on shared storage, where it
+    survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for plans that read it several times.
+
+    The rows are cached while a reliable checkpoint writes them to the
+    shared checkpoint folder (so they are computed once, not twice), then
+    the cache is dropped.  The returned DataFrame reads the checkpoint: its
+    plan is a single scan, and it survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

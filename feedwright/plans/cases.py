@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import run_dir
+from ..config import materialize, run_dir
 from ..operators import cases as C
 from ..operators.reconcile import first_by_row
 from ..profiles import PROFILE_ORDER
@@ -150,12 +150,12 @@ def append_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = FeedTables(spark, data_dir)
     table = f"{run_dir(spark, 'cases')}/cases"
     ft.table("cases").select(*CASE_COLUMNS).write.mode("overwrite").parquet(table)
-    candidates = one_per_natural_key(unmatched_case_frame(ft)).checkpoint(eager=True)
+    candidates = reuse(one_per_natural_key(unmatched_case_frame(ft)))
     created = dt.datetime.combine(AS_OF, dt.time())
     added_rounds = []
     for _ in range(2):
         existing = spark.read.parquet(table)
-        fresh = C.append_cases(existing, candidates).checkpoint(eager=True)
+        fresh = materialize(C.append_cases(existing, candidates), "cases")
         _as_case_rows(fresh, created).write.mode("append").parquet(table)
         added_rounds.append(fresh)
     return added_rounds[0].select("profile", "number", "owner_id", "subject")

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import read_table, shared_dir
+from ..config import read_table, reuse
 from ..operators import normalize as N
 from ..operators.incomplete import incomplete_rows, match_incomplete
 from ..operators.reconcile import Reconciliation, first_by_row, reconcile
@@ -28,11 +28,9 @@ class FeedTables:
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
-        # Write the batch and the in-scope master once per reconciliation, so the
-        # many branches of the plan read them back instead of re-deriving them.
+        # Keep the batch and the in-scope master once per reconciliation, so the
+        # many branches of the plan read them instead of re-deriving them.
         self.materialize = materialize
-        if materialize:
-            shared_dir(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -128,8 +126,12 @@ class FeedTables:
         return match_incomplete(rows, self.scope(PROFILES["xml"], master))
 
     def reconcile(self, profile: str, master: DataFrame | None = None, files: DataFrame | None = None,
-                  feed: DataFrame | None = None) -> Reconciliation:
-        """Reconcile one profile's batch against ``master`` (default: the policies table)."""
+                  feed: DataFrame | None = None, counts: DataFrame | None = None) -> Reconciliation:
+        """Reconcile one profile's batch against ``master`` (default: the policies table).
+
+        ``counts`` overrides the per-number policy counts, for callers that
+        pass only the profile's part of the master.
+        """
         prof = PROFILES[profile]
         feed = self.batch(profile, files) if feed is None else feed
         incomplete = None
@@ -138,9 +140,9 @@ class FeedTables:
             incomplete = inc.filter(F.col("matched") & F.col("emitted"))
             incomplete = first_per_id(incomplete)
         scope = self.scope(prof, master)
-        counts = self.counts(master)
+        counts = self.counts(master) if counts is None else counts
         if self.materialize:
-            feed, scope, counts = (d.checkpoint(eager=True) for d in (feed, scope, counts))
+            feed, scope, counts = (reuse(d) for d in (feed, scope, counts))
         rec = reconcile(prof, feed, scope, counts, incomplete)
         if profile == "xml":
             inc_numbers = self.incomplete_matches(files, master).filter("matched").select("number")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import run_dir
+from ..config import materialize, run_dir
 from ..functions import rules
 from ..operators.patches import apply_patches, build_patches, changed_by, guard_pending
 from ..operators.reconcile import first_by_row
@@ -80,7 +80,7 @@ def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = write_snapshot(apply_patches(ft.policies.select(*MASTER_COLUMNS), patches), f"{root}/master",
                               ledger)
     report = _union([_report_rows(ft, p, snapshot) for p in PROFILE_ORDER])
-    report = report.checkpoint(eager=True)
+    report = materialize(report, "report")
     if not report.isEmpty():
         (
             report.withColumn("carrier", F.col("profile")).withColumn("as_of", F.lit(AS_OF.isoformat()))
@@ -101,7 +101,7 @@ def converge(ft: FeedTables, profile: str, master: DataFrame, folder: str,
     rounds = 0
     remaining = 0
     for rounds in range(1, max_rounds + 1):
-        result = ft.reconcile(profile, master=current).result.checkpoint(eager=True)
+        result = materialize(ft.reconcile(profile, master=current).result, "round")
         remaining = result.count()
         patches = build_patches(result, AS_OF)
         unchanged = changed_by(current, patches).isEmpty()

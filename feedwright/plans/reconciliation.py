@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import reuse
 from ..functions import rules
 from ..functions.text import normalize_placeholder
 from ..operators import reconcile as R
@@ -103,7 +104,7 @@ def match_exact_number(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for p in PROFILE_ORDER:
         prof = PROFILES[p]
-        feed = ft.canonical(p).checkpoint(eager=True)
+        feed = reuse(ft.canonical(p))
         pairs = R.match_exact_number(prof, feed, ft.scope(prof), ft.counts())
         frames.append(pairs.select(F.lit(p).alias("profile"), *PAIR_OUT))
     return _union(frames)
@@ -112,7 +113,7 @@ def match_exact_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_prefix_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = FeedTables(spark, data_dir)
     prof = PROFILES["xml"]
-    feed = ft.canonical("xml").checkpoint(eager=True)
+    feed = reuse(ft.canonical("xml"))
     scope = ft.scope(prof)
     number_pairs = R.match_exact_number(prof, feed, scope, ft.counts())
     pairs = R.match_prefix_stripped(feed, scope, number_pairs)
@@ -132,7 +133,7 @@ def keep_singleton_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _residual(ft: FeedTables, p: str) -> DataFrame:
     prof = PROFILES[p]
-    feed = ft.canonical(p).checkpoint(eager=True)
+    feed = reuse(ft.canonical(p))
     counts = ft.counts()
     number_pairs = R.match_exact_number(prof, feed, ft.scope(prof), counts)
     return R.residual_feed_rows(prof, feed, number_pairs, counts)

@@ -1,2 +1,164 @@
-def replay_feed_backlog(spark, data_dir):
-    raise NotImplementedError
+"""Incremental replay of landed feed files with Structured Streaming.
+
+The landing tables are read as a file stream; each micro-batch names the
+files that landed.  Files pending after their agency's checkpoint are
+applied one at a time — per profile, by agency and name order — because
+each file must see the master as the previous file left it (a backfilled
+number or a new status changes how the next file matches).  For every
+file the job reconciles it against the current snapshot of the profile's
+part of the master, applies the patches, writes that part as a new
+snapshot and then records the file in the ledger.  A file already in the
+ledger is skipped, so a restarted or repeated run never applies it twice;
+late files (landed after the checkpoint passed their name) are listed in
+the ledger but not applied.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import AS_OF
+from ..config import reuse, run_dir
+from ..operators.patches import apply_patches, build_patches
+from ..profiles import PROFILE_ORDER, PROFILES
+from ..sources import manifest as M
+from ..sources.master import MASTER_COLUMNS, companies_of, count_master_numbers
+from ..sources.sinks import Ledger
+from ..plans.context import FeedTables
+
+
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names of the landed lines and XML elements, as one stream."""
+    streams = []
+    for table in ("feed_lines", "policy_xml"):
+        schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
+        s = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+        streams.append(s.select("file_name"))
+    return streams[0].unionByName(streams[1])
+
+
+class BacklogReplay:
+    """Applies pending files to a versioned master kept under ``root``.
+
+    The ledger is read once when the job starts and then only appended to,
+    so each file costs one reconcile-and-write job plus one ledger row.
+    """
+
+    def __init__(self, ft: FeedTables, root: str, as_of=AS_OF):
+        self.ft = ft
+        self.spark = ft.spark
+        self.root = root
+        self.as_of = as_of
+        self.ledger = Ledger(self.spark, f"{root}/_ledger")
+        entries = self.ledger.entries().collect()
+        self.applied = {r["name"] for r in entries if r["kind"] == "file"}
+        self.late = {r["name"] for r in entries if r["kind"] == "late"}
+        self.parts: dict[str, tuple[int, str]] = {}
+        for r in entries:
+            if r["kind"].startswith("part:"):
+                name = r["kind"][5:]
+                if name not in self.parts or r["version"] > self.parts[name][0]:
+                    self.parts[name] = (r["version"], r["path"])
+
+    # -- master parts ------------------------------------------------------
+    def _write_part(self, name: str, df: DataFrame) -> None:
+        version = self.parts[name][0] + 1 if name in self.parts else 0
+        path = f"{self.root}/parts/{name}/v{version:05d}"
+        df.write.mode("overwrite").parquet(path)
+        self.ledger.record(f"part:{name}", f"v{version:05d}", path, version)
+        self.parts[name] = (version, path)
+
+    def _ensure_parts(self) -> None:
+        """Split the master once into each profile's part and the rest."""
+        if "rest" in self.parts:
+            return
+        master = self.ft.policies.select(*MASTER_COLUMNS)
+        taken = None
+        for p in PROFILE_ORDER:
+            companies = companies_of(self.ft.carriers, PROFILES[p].parent_name)
+            part = master.join(companies, "carrier_id", "left_semi")
+            if taken is not None:
+                part = part.join(taken, "id", "left_anti")
+            self._write_part(p, part)
+            ids = part.select("id")
+            taken = ids if taken is None else taken.unionByName(ids)
+        self._write_part("rest", master.join(taken, "id", "left_anti"))
+
+    def part(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.parts[name][1])
+
+    def snapshot(self) -> DataFrame:
+        self._ensure_parts()
+        out = self.part("rest")
+        for p in PROFILE_ORDER:
+            out = out.unionByName(self.part(p))
+        return out
+
+    # -- files ---------------------------------------------------------------
+    def pending(self, landed: DataFrame) -> list[tuple[str, str, str]]:
+        """(profile, agency, file) pending among ``landed`` files and not yet applied, in order."""
+        ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
+        pending = M.pending_feed_files(ranked, self.ft.table("checkpoints"))
+        rank = F.array_position(F.array(*[F.lit(p) for p in PROFILE_ORDER]), F.col("profile"))
+        rows = pending.select("profile", "agency", "file_name", "apply_order", rank.alias("r")).orderBy(
+            "r", "agency", "apply_order").collect()
+        return [(r["profile"], r["agency"], r["file_name"]) for r in rows if r["file_name"] not in self.applied]
+
+    def record_late(self, landed: DataFrame) -> None:
+        ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
+        late = M.late_feed_files(ranked, self.ft.table("checkpoints")).select("file_name").collect()
+        for row in late:
+            if row[0] not in self.late:
+                self.ledger.record("late", row[0], "", 0)
+                self.late.add(row[0])
+
+    def apply_profile(self, profile: str, files: list[str]) -> None:
+        """Apply ``files`` of one profile in order, each against the previous file's result."""
+        if not files:
+            return
+        others = None
+        for p in ["rest"] + PROFILE_ORDER:
+            if p != profile:
+                others = self.part(p) if others is None else others.unionByName(self.part(p))
+        # The other parts do not change while this profile's files are applied.
+        other_counts = reuse(count_master_numbers(others))
+        names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
+        feed = reuse(self.ft.batch(profile, names))
+        for file_name in files:
+            part = self.part(profile)
+            counts = (
+                other_counts.unionByName(count_master_numbers(part))
+                .groupBy("number").agg(F.sum("n").alias("n"))
+            )
+            one = self.spark.createDataFrame([(file_name,)], "source_file string")
+            rows = feed.join(F.broadcast(one), "source_file", "left_semi")
+            result = self.ft.reconcile(profile, master=part, files=one, feed=rows, counts=counts).result
+            self._write_part(profile, apply_patches(part, build_patches(result, self.as_of)))
+            self.ledger.record("file", file_name, profile, 0)
+            self.applied.add(file_name)
+
+    def process(self, landed: DataFrame, batch_id: int) -> None:
+        self._ensure_parts()
+        self.record_late(landed)
+        pending = self.pending(landed)
+        for profile in PROFILE_ORDER:
+            self.apply_profile(profile, [f for p, _a, f in pending if p == profile])
+
+    def run(self, data_dir: str) -> DataFrame:
+        query = (
+            _landing_stream(self.spark, data_dir)
+            .writeStream.trigger(availableNow=True)
+            .option("checkpointLocation", f"{self.root}/_stream")
+            .foreachBatch(self.process)
+            .start()
+        )
+        query.awaitTermination()
+        self._ensure_parts()
+        return self.snapshot()
+
+
+def replay_feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every pending landed file, oldest first per agency; return the final master."""
+    ft = FeedTables(spark, data_dir, materialize=False)
+    return BacklogReplay(ft, run_dir(spark, "replay")).run(data_dir)
