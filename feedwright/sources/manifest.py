@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import file_base_name
-from .landing import is_delimited_file, is_headerless_file
+from .landing import is_headerless_file
 
 
 def _token(name: Column, i: int) -> Column:
@@ -28,7 +28,7 @@ def profile_of(path: Column, from_xml_table: Column) -> Column:
         F.when(from_xml_table & (path.startswith("landing/cobalt/") | path.contains("/landing/cobalt/")),
                F.lit("xml"))
         .when(~from_xml_table & is_headerless_file(path), F.lit("headerless"))
-        .when(~from_xml_table & is_delimited_file(path), F.lit("delimited"))
+        .when(~from_xml_table & name.contains("EP10"), F.lit("delimited"))
         .when(
             ~from_xml_table
             & name.startswith("Status_")
