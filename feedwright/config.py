@@ -71,17 +71,13 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 
+
 def reuse(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for plans that read it several times.
+    """Compute ``df`` once for the several branches of a plan that read it.
 
-    The rows are cached while a reliable checkpoint writes them to the
-    shared checkpoint folder (so they are computed once, not twice), then
-    the cache is dropped.  The returned DataFrame reads the checkpoint: its
-    plan is a single scan, and it survives the loss of executors.
+    The rows are written as Parquet under the shared folder and read back
+    (see ``materialize``): later plans start from a scan whose size the
+    optimizer knows, so a small input is broadcast by the built-in size
+    check and a large one is shuffled.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return materialize(df, "reuse")
