@@ -81,3 +81,18 @@ def reuse(df: DataFrame) -> DataFrame:
     check and a large one is shuffled.
     """
     return materialize(df, "reuse")
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``data_dir`` as a file stream.
+
+    A table is normally a folder of Parquet files, streamed as such; a table
+    stored as one Parquet file is streamed from its folder with a file-name
+    filter, since a stream source must be a folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return spark.readStream.schema(schema).parquet(path)

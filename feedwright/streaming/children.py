@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import run_dir
+from ..config import read_table_stream, run_dir
 from ..operators.opportunities import expand_children, removed_ids
 
 ROW_COLUMNS = ["id", "parent_id", "lines", "line", "is_deleted", "modified_at"]
@@ -99,7 +99,7 @@ def maintain_children(spark: SparkSession, source_dir: str, table: str, root: st
     """Run the upkeep stream over ``<source_dir>/<table>.parquet`` until caught up; return the table."""
     schema = spark.read.parquet(f"{source_dir}/{table}.parquet").schema
     upkeep = ChildUpkeep(spark, root, schema)
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
+    stream = read_table_stream(spark, source_dir, table)
     query = (
         stream.writeStream.trigger(availableNow=True)
         .option("checkpointLocation", f"{root}/_stream")

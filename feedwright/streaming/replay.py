@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import reuse, run_dir
+from ..config import read_table_stream, reuse, run_dir
 from ..operators.patches import apply_patches, build_patches
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import manifest as M
@@ -30,11 +30,7 @@ from ..plans.context import FeedTables
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names of the landed lines and XML elements, as one stream."""
-    streams = []
-    for table in ("feed_lines", "policy_xml"):
-        schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
-        s = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
-        streams.append(s.select("file_name"))
+    streams = [read_table_stream(spark, data_dir, t).select("file_name") for t in ("feed_lines", "policy_xml")]
     return streams[0].unionByName(streams[1])
 
 
