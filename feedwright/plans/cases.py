@@ -155,7 +155,7 @@ def append_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     added_rounds = []
     for _ in range(2):
         existing = spark.read.parquet(table)
-        fresh = materialize(C.append_cases(existing, candidates), "cases")
+        fresh = reuse(C.append_cases(existing, candidates))
         _as_case_rows(fresh, created).write.mode("append").parquet(table)
         added_rounds.append(fresh)
     return added_rounds[0].select("profile", "number", "owner_id", "subject")

@@ -31,6 +31,7 @@ class FeedTables:
         # Keep the batch and the in-scope master once per reconciliation, so the
         # many branches of the plan read them instead of re-deriving them.
         self.materialize = materialize
+        self._memo: dict = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -121,9 +122,25 @@ class FeedTables:
         return count_master_numbers(self.policies if master is None else master)
 
     def incomplete_matches(self, files: DataFrame | None = None, master: DataFrame | None = None) -> DataFrame:
+        default = files is None and master is None
+        if default and "incomplete" in self._memo:
+            return self._memo["incomplete"]
         files = self.newest_files("xml") if files is None else files
         rows = incomplete_rows(self.in_files(self.xml_flagged, files))
-        return match_incomplete(rows, self.scope(PROFILES["xml"], master))
+        out = match_incomplete(rows, self.scope(PROFILES["xml"], master))
+        if self.materialize:
+            out = reuse(out)
+        if default:
+            self._memo["incomplete"] = out
+        return out
+
+    def _shared_counts(self, master: DataFrame | None) -> DataFrame:
+        """Per-number counts of ``master``, computed once per master for all profiles."""
+        key = ("counts", id(master))
+        if key not in self._memo:
+            counts = self.counts(master)
+            self._memo[key] = (reuse(counts) if self.materialize else counts, master)
+        return self._memo[key][0]
 
     def reconcile(self, profile: str, master: DataFrame | None = None, files: DataFrame | None = None,
                   feed: DataFrame | None = None, counts: DataFrame | None = None) -> Reconciliation:
@@ -132,21 +149,25 @@ class FeedTables:
         ``counts`` overrides the per-number policy counts, for callers that
         pass only the profile's part of the master.
         """
+        key = ("reconcile", profile, id(master), id(files), id(feed), id(counts))
+        if key in self._memo:
+            return self._memo[key][0]
         prof = PROFILES[profile]
-        feed = self.batch(profile, files) if feed is None else feed
+        batch = self.batch(profile, files) if feed is None else feed
         incomplete = None
+        inc = None
         if profile == "xml":
             inc = self.incomplete_matches(files, master)
-            incomplete = inc.filter(F.col("matched") & F.col("emitted"))
-            incomplete = first_per_id(incomplete)
+            incomplete = first_per_id(inc.filter(F.col("matched") & F.col("emitted")))
         scope = self.scope(prof, master)
-        counts = self.counts(master) if counts is None else counts
+        shared = self._shared_counts(master) if counts is None else counts
         if self.materialize:
-            feed, scope, counts = (reuse(d) for d in (feed, scope, counts))
-        rec = reconcile(prof, feed, scope, counts, incomplete)
-        if profile == "xml":
-            inc_numbers = self.incomplete_matches(files, master).filter("matched").select("number")
-            rec.matched_numbers = rec.matched_numbers.unionByName(inc_numbers)
+            batch, scope = reuse(batch), reuse(scope)
+        rec = reconcile(prof, batch, scope, shared, incomplete)
+        if inc is not None:
+            rec.matched_numbers = rec.matched_numbers.unionByName(inc.filter("matched").select("number"))
+        # The inputs are kept with the result so that the ids in the key stay valid.
+        self._memo[key] = (rec, master, files, feed, counts)
         return rec
 
 
