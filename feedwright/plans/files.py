@@ -48,31 +48,66 @@ def feed_lag_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.feed_lag_by_agency(ft.ranked, ft.table("checkpoints"))
 
 
+# Characters of a "word": a maximal run of letters, digits and hyphens.
+WORD = r"[\p{L}\p{N}-]+"
+
+
+def _pieces(units: DataFrame, column: str, lengths: list[int]) -> DataFrame:
+    """Distinct (file, unit, piece) for every substring of ``column`` whose length is in ``lengths``."""
+    sized = units.select("file_name", "unit", column,
+                         F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
+    sized = sized.filter(F.length(column) >= F.col("n"))
+    subs = F.expr(f"transform(sequence(1, length({column}) - n + 1), p -> substring({column}, p, n))")
+    return sized.select("file_name", "unit", F.explode(F.array_distinct(subs)).alias("piece")).distinct()
+
+
 def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame) -> DataFrame:
     """(token, file, hits) for every file whose lines contain a token as a substring.
 
-    Exact and fully distributed: for each distinct token length, every line
-    yields its substrings of that length, which join the tokens by
-    equality.  The work grows with the text, not with text × tokens, and
-    no token list is broadcast.  Only the distinct token lengths (a few
-    small integers) reach the driver.
+    Exact and fully distributed, with no token list broadcast and no pair
+    of every text with every token.  Each token is anchored on its longest
+    word (a maximal run of letters, digits and hyphens); every occurrence of
+    the token contains its anchor inside one word of the text.  Texts are
+    split into words, the words yield their substrings of the anchor
+    lengths, and those join the anchors by equality.  A token that is a
+    single word needs no further check; any other token is confirmed with
+    ``contains`` on the few candidate texts.  Tokens without a word
+    character fall back to substrings of the whole text.  Only the distinct
+    anchor lengths (small integers) reach the driver.
     """
     tokens = tokens.filter(F.col("token").isNotNull() & (F.length("token") > 0)).distinct()
-    lengths = sorted(r[0] for r in tokens.select(F.length("token")).distinct().collect())
-    if not lengths:
-        return tokens.select("token", F.lit(None).cast("string").alias("file_name"),
-                             F.lit(0).cast("bigint").alias("hits")).limit(0)
+    words_of = F.regexp_extract_all(F.col("token"), F.lit(WORD), 0)
+    anchor = F.aggregate(words_of, F.lit(""), lambda acc, w: F.when(F.length(w) > F.length(acc), w).otherwise(acc))
+    tokens = tokens.withColumn("anchor", F.nullif(anchor, F.lit(""))).withColumn(
+        "anchor", F.coalesce(F.col("anchor"), F.col("token"))
+    )
+    tokens = tokens.withColumn("whole_text", ~F.col("token").rlike(WORD))
+    lengths = tokens.groupBy("whole_text").agg(F.collect_set(F.length("anchor")).alias("n")).collect()
+    by_kind = {r["whole_text"]: sorted(r["n"]) for r in lengths}
     texts = feed_lines.select("file_name", F.col("line_no").alias("unit"), F.col("line").alias("text")).unionByName(
         policy_xml.select("file_name", F.col("element_no").alias("unit"), F.col("fragment").alias("text"))
     ).dropDuplicates(["file_name", "unit"])
-    sized = texts.select("file_name", "unit", "text", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
-    sized = sized.filter(F.length("text") >= F.col("n"))
-    pieces = sized.select(
-        "file_name", "unit",
-        F.expr("transform(sequence(1, length(text) - n + 1), p -> substring(text, p, n))").alias("subs"),
-    ).select("file_name", "unit", F.explode(F.array_distinct("subs")).alias("token"))
-    hits = pieces.join(tokens, "token", "inner")
-    return hits.groupBy("token", "file_name").agg(F.count_distinct("unit").cast("bigint").alias("hits"))
+    found = []
+    if by_kind.get(False):
+        words = texts.select("file_name", "unit", "text",
+                             F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("w"))
+        pieces = _pieces(words.select("file_name", "unit", "w").distinct(), "w", by_kind[False])
+        found.append(pieces.join(tokens.filter(~F.col("whole_text")), F.col("piece") == F.col("anchor")))
+    if by_kind.get(True):
+        pieces = _pieces(texts.select("file_name", "unit", "text"), "text", by_kind[True])
+        found.append(pieces.join(tokens.filter(F.col("whole_text")), F.col("piece") == F.col("anchor")))
+    hits = found[0]
+    for f in found[1:]:
+        hits = hits.unionByName(f)
+    single = hits.filter(F.col("token") == F.col("anchor")).select("token", "file_name", "unit")
+    other = (
+        hits.filter(F.col("token") != F.col("anchor")).select("token", "file_name", "unit").distinct()
+        .join(texts, ["file_name", "unit"]).filter(F.col("text").contains(F.col("token")))
+        .select("token", "file_name", "unit")
+    )
+    return single.unionByName(other).groupBy("token", "file_name").agg(
+        F.count_distinct("unit").cast("bigint").alias("hits")
+    )
 
 
 def search_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,21 @@ def test_cascade_delete_law_and_cycles(spark, tmp_path):
     )
     survivors = {r["id"] for r in cascade_delete(df, spark, str(tmp_path)).collect()}
     assert survivors == {"a", "b", "c", "x", "y", "z"}
+
+
+def test_search_texts_tokens_with_other_characters(spark):
+    # Lines and tokens are made up for the test.
+    texts = [("f1", 1, "pol  Unknown x"), ("f1", 2, "Unknown"), ("f2", 1, "a/b c/d"), ("f2", 2, "MOO-13 / x"),
+             ("f3", 1, "A B")]
+    tokens = [" Unknown", "Unknown", "/", "b c", "MOO-13 /", " ", "A B"]
+    lines = spark.createDataFrame([(f, n, t, T0) for f, n, t in texts],
+                                  "file_name string, line_no long, line string, received_at timestamp")
+    xml = spark.createDataFrame([], "file_name string, element_no long, fragment string, received_at timestamp")
+    tok = spark.createDataFrame([(t,) for t in tokens], "token string")
+    got = {(r["token"], r["file_name"]): r["hits"] for r in search_texts(lines, xml, tok).collect()}
+    want = Counter()
+    for token in set(tokens):
+        for f, n, text in texts:
+            if token in text:
+                want[(token, f)] += 1
+    assert got == dict(want)
