@@ -28,8 +28,8 @@ class FeedTables:
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
-        # Keep the batch and the in-scope master once per reconciliation, so the
-        # many branches of the plan read them instead of re-deriving them.
+        # Write each batch, parsed XML and incomplete-policy matches once, so the
+        # several branches of a plan read them instead of parsing landed text again.
         self.materialize = materialize
         self._memo: dict = {}
 
@@ -53,43 +53,70 @@ class FeedTables:
     def carriers(self) -> DataFrame:
         return self.table("carriers")
 
-    def raw(self, profile: str) -> DataFrame:
-        """The profile's reader output, one row per landed line or element."""
+    def _lines(self, files: list[str] | None) -> DataFrame:
+        if files is None:
+            return self.feed_lines
+        return self.feed_lines.filter(F.col("file_name").isin(files))
+
+    def _elements(self, files: list[str] | None) -> DataFrame:
+        if files is None:
+            return self.policy_xml
+        return self.policy_xml.filter(F.col("file_name").isin(files))
+
+    def raw(self, profile: str, files: list[str] | None = None) -> DataFrame:
+        """The profile's reader output, one row per landed line or element.
+
+        With ``files`` (a list of file names), only those files are read: the
+        filter reaches the Parquet scan, before any parsing.
+        """
         if profile == "headerless":
-            return L.read_headerless(self.feed_lines)
+            return L.read_headerless(self._lines(files))
         if profile == "delimited":
-            return L.read_delimited(self.feed_lines)
+            return L.read_delimited(self._lines(files))
         if profile == "fixed_width":
-            return L.read_fixed_width(self.feed_lines)
+            return L.read_fixed_width(self._lines(files))
         if profile == "xml":
-            return L.read_xml_policies(self.policy_xml)
+            return L.read_xml_policies(self._elements(files))
         raise ValueError(profile)
 
     @cached_property
     def xml_parties(self) -> DataFrame:
         return L.read_xml_parties(self.policy_xml)
 
-    @cached_property
+    def xml_resolved_of(self, files: list[str] | None = None) -> DataFrame:
+        """Policy elements with their insured person, parsed once per set of files."""
+        key = ("xml", None if files is None else tuple(files))
+        if key not in self._memo:
+            resolved = L.resolve_policy_party(self.raw("xml", files), L.read_xml_parties(self._elements(files)))
+            if self.materialize:
+                resolved = reuse(resolved)
+            self._memo[key] = resolved
+        return self._memo[key]
+
+    @property
     def xml_resolved(self) -> DataFrame:
-        return L.resolve_policy_party(self.raw("xml"), self.xml_parties)
+        return self.xml_resolved_of(None)
 
-    @cached_property
+    def xml_flagged_of(self, files: list[str] | None = None) -> DataFrame:
+        return N.incomplete_flags(self.xml_resolved_of(files))
+
+    @property
     def xml_flagged(self) -> DataFrame:
-        return N.incomplete_flags(self.xml_resolved)
+        return self.xml_flagged_of(None)
 
-    def normalized(self, profile: str) -> DataFrame:
+    def normalized(self, profile: str, files: list[str] | None = None) -> DataFrame:
         if profile == "headerless":
-            return N.normalize_headerless(self.raw(profile))
+            return N.normalize_headerless(self.raw(profile, files))
         if profile == "delimited":
-            return N.normalize_delimited(self.raw(profile))
+            return N.normalize_delimited(self.raw(profile, files))
         if profile == "fixed_width":
-            return N.normalize_fixed_width(self.raw(profile))
+            return N.normalize_fixed_width(self.raw(profile, files))
         if profile == "xml":
-            return N.normalize_xml(self.xml_resolved)
+            return N.normalize_xml(self.xml_resolved_of(files))
         raise ValueError(profile)
 
-    def canonical(self, profile: str) -> DataFrame:
-        return N.canonical(PROFILES[profile], self.normalized(profile))
+    def canonical(self, profile: str, files: list[str] | None = None) -> DataFrame:
+        return N.canonical(PROFILES[profile], self.normalized(profile, files))
 
     # -- files -----------------------------------------------------------
     @cached_property
@@ -100,18 +127,24 @@ class FeedTables:
     def ranked(self) -> DataFrame:
         return M.rank_feed_files(self.manifest)
 
-    def newest_files(self, profile: str) -> DataFrame:
-        return self.ranked.filter((F.col("profile") == profile) & (F.col("rank") == 0)).select(
-            F.col("file_name").alias("source_file")
-        )
+    @cached_property
+    def ranked_names(self) -> DataFrame:
+        """File ranks without line counts: all that batch selection needs."""
+        return M.rank_feed_files(M.list_feed_names(self.feed_lines, self.policy_xml))
 
-    def in_files(self, df: DataFrame, files: DataFrame) -> DataFrame:
-        return df.join(files, "source_file", "left_semi")
+    def newest_files(self, profile: str) -> list[str]:
+        """Names of each agency's newest file: one per agency, fetched once."""
+        key = ("newest", profile)
+        if key not in self._memo:
+            rows = self.ranked_names.filter((F.col("profile") == profile) & (F.col("rank") == 0)).select(
+                "file_name").collect()
+            self._memo[key] = sorted(r[0] for r in rows)
+        return self._memo[key]
 
-    def batch(self, profile: str, files: DataFrame | None = None) -> DataFrame:
+    def batch(self, profile: str, files: list[str] | None = None) -> DataFrame:
         """Canonical rows of the given files, by default each agency's newest file."""
         files = self.newest_files(profile) if files is None else files
-        return self.in_files(self.canonical(profile), files)
+        return self.canonical(profile, files)
 
     # -- master ----------------------------------------------------------
     def scope(self, profile: FeedProfile, master: DataFrame | None = None) -> DataFrame:
@@ -121,12 +154,12 @@ class FeedTables:
     def counts(self, master: DataFrame | None = None) -> DataFrame:
         return count_master_numbers(self.policies if master is None else master)
 
-    def incomplete_matches(self, files: DataFrame | None = None, master: DataFrame | None = None) -> DataFrame:
+    def incomplete_matches(self, files: list[str] | None = None, master: DataFrame | None = None) -> DataFrame:
         default = files is None and master is None
         if default and "incomplete" in self._memo:
             return self._memo["incomplete"]
         files = self.newest_files("xml") if files is None else files
-        rows = incomplete_rows(self.in_files(self.xml_flagged, files))
+        rows = incomplete_rows(self.xml_flagged_of(files))
         out = match_incomplete(rows, self.scope(PROFILES["xml"], master))
         if self.materialize:
             out = reuse(out)
@@ -138,18 +171,17 @@ class FeedTables:
         """Per-number counts of ``master``, computed once per master for all profiles."""
         key = ("counts", id(master))
         if key not in self._memo:
-            counts = self.counts(master)
-            self._memo[key] = (reuse(counts) if self.materialize else counts, master)
+            self._memo[key] = (self.counts(master), master)
         return self._memo[key][0]
 
-    def reconcile(self, profile: str, master: DataFrame | None = None, files: DataFrame | None = None,
+    def reconcile(self, profile: str, master: DataFrame | None = None, files: list[str] | None = None,
                   feed: DataFrame | None = None, counts: DataFrame | None = None) -> Reconciliation:
         """Reconcile one profile's batch against ``master`` (default: the policies table).
 
         ``counts`` overrides the per-number policy counts, for callers that
         pass only the profile's part of the master.
         """
-        key = ("reconcile", profile, id(master), id(files), id(feed), id(counts))
+        key = ("reconcile", profile, id(master), None if files is None else tuple(files), id(feed), id(counts))
         if key in self._memo:
             return self._memo[key][0]
         prof = PROFILES[profile]
@@ -161,8 +193,8 @@ class FeedTables:
             incomplete = first_per_id(inc.filter(F.col("matched") & F.col("emitted")))
         scope = self.scope(prof, master)
         shared = self._shared_counts(master) if counts is None else counts
-        if self.materialize:
-            batch, scope = reuse(batch), reuse(scope)
+        if self.materialize and feed is None:
+            batch = reuse(batch)
         rec = reconcile(prof, batch, scope, shared, incomplete)
         if inc is not None:
             rec.matched_numbers = rec.matched_numbers.unionByName(inc.filter("matched").select("number"))

@@ -63,6 +63,16 @@ def list_feed_files(feed_lines: DataFrame, policy_xml: DataFrame) -> DataFrame:
     )
 
 
+def list_feed_names(feed_lines: DataFrame, policy_xml: DataFrame) -> DataFrame:
+    """Profile and agency of every landed file passing its rule, without line counts."""
+    flat = feed_lines.select("file_name").distinct().withColumn("from_xml", F.lit(False))
+    xml = policy_xml.select("file_name").distinct().withColumn("from_xml", F.lit(True))
+    files = flat.unionByName(xml).withColumn("profile", profile_of(F.col("file_name"), F.col("from_xml")))
+    return files.filter(F.col("profile").isNotNull()).select(
+        "profile", agency_of(F.col("profile"), F.col("file_name")).alias("agency"), "file_name"
+    )
+
+
 def sort_key(profile: Column, path: Column) -> Column:
     """The file name, with a delimited file's MMddyyyy token rewritten as yyyyMMdd in place."""
     name = file_base_name(path)

@@ -119,17 +119,15 @@ class BacklogReplay:
                 others = self.part(p) if others is None else others.unionByName(self.part(p))
         # The other parts do not change while this profile's files are applied.
         other_counts = reuse(count_master_numbers(others))
-        names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        feed = reuse(self.ft.batch(profile, names))
+        feed = reuse(self.ft.batch(profile, files))
         for file_name in files:
             part = self.part(profile)
             counts = (
                 other_counts.unionByName(count_master_numbers(part))
                 .groupBy("number").agg(F.sum("n").alias("n"))
             )
-            one = self.spark.createDataFrame([(file_name,)], "source_file string")
-            rows = feed.join(F.broadcast(one), "source_file", "left_semi")
-            result = self.ft.reconcile(profile, master=part, files=one, feed=rows, counts=counts).result
+            rows = feed.filter(F.col("source_file") == file_name)
+            result = self.ft.reconcile(profile, master=part, files=[file_name], feed=rows, counts=counts).result
             self._write_part(profile, apply_patches(part, build_patches(result, self.as_of)))
             self.ledger.record("file", file_name, profile, 0)
             self.applied.add(file_name)

@@ -72,8 +72,7 @@ def test_replay_applies_each_file_once_and_restarts(spark, small_dir, tmp_path):
     ft = FeedTables(spark, data, materialize=False)
     master = ft.policies.select(*MASTER_COLUMNS)
     for name in chosen[1:]:
-        files = spark.createDataFrame([(name,)], "source_file string")
-        result = ft.reconcile("fixed_width", master=master, files=files).result
+        result = ft.reconcile("fixed_width", master=master, files=[name]).result
         applied = apply_patches(master, build_patches(result, AS_OF))
         master = spark.createDataFrame(applied.collect(), master.schema)
     assert rows_of_spark(master) == first
