@@ -27,6 +27,7 @@ adaptive skew-join handling.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -268,13 +269,17 @@ def settled_shared_policies(profile: FeedProfile, key_pairs: DataFrame) -> DataF
 
 
 def reconcile(profile: FeedProfile, feed: DataFrame, scope: DataFrame, counts: DataFrame,
-              incomplete: DataFrame | None = None) -> Reconciliation:
+              incomplete: DataFrame | None = None,
+              keep: Callable[[DataFrame], DataFrame] | None = None) -> Reconciliation:
     """Reconcile canonical feed rows against an in-scope master.
 
     ``feed`` holds canonical rows (see ``operators.normalize.canonical``),
     ``scope`` the profile's master policies with placeholder numbers
     normalized, ``counts`` the policies per number over the whole master.
     ``incomplete`` (XML) holds emitted matches of incomplete policies.
+    ``keep``, when given, stores the pairs of all tiers once (for example
+    by writing them), so that every later step reads them instead of
+    joining again.
     """
     if profile.replaced_before_matching:
         scope = scope.filter(~F.col("status").eqNullSafe(F.lit(rules.REPLACED)))
@@ -283,8 +288,10 @@ def reconcile(profile: FeedProfile, feed: DataFrame, scope: DataFrame, counts: D
     if profile.prefix_tier:
         pairs = pairs.unionByName(match_prefix_stripped(feed, scope, number_pairs))
     residual = residual_feed_rows(profile, feed, number_pairs, counts)
-    key_pairs = match_composite_key(profile, residual, scope, counts)
-    pairs = pairs.unionByName(key_pairs)
+    pairs = pairs.unionByName(match_composite_key(profile, residual, scope, counts))
+    if keep is not None:
+        pairs = keep(pairs)
+    key_pairs = pairs.filter(F.col("tier") == F.lit("key"))
 
     outcomes = collapse_outcomes(profile, pairs)
     changes = detect_status_changes(profile, outcomes)

@@ -195,7 +195,7 @@ class FeedTables:
         shared = self._shared_counts(master) if counts is None else counts
         if self.materialize and feed is None:
             batch = reuse(batch)
-        rec = reconcile(prof, batch, scope, shared, incomplete)
+        rec = reconcile(prof, batch, scope, shared, incomplete, keep=reuse if self.materialize else None)
         if inc is not None:
             rec.matched_numbers = rec.matched_numbers.unionByName(inc.filter("matched").select("number"))
         # The inputs are kept with the result so that the ids in the key stay valid.

@@ -121,7 +121,12 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 def distinct_lines(feed_lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): exact copies of a physical line count once."""
-    return feed_lines.dropDuplicates(["file_name", "line_no"])
+    return feed_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+
+
+def distinct_elements(policy_xml: DataFrame) -> DataFrame:
+    """One row per (file_name, element_no)."""
+    return policy_xml.select("file_name", "element_no", "fragment").dropDuplicates(["file_name", "element_no"])
 
 
 def _under(path: Column, folder: str) -> Column:
@@ -220,7 +225,7 @@ def is_party_fragment(fragment: Column) -> Column:
 
 def read_xml_policies(policy_xml: DataFrame) -> DataFrame:
     """One row per Policy element with its fields and first participant's party id."""
-    rows = policy_xml.dropDuplicates(["file_name", "element_no"]).filter(is_policy_fragment(F.col("fragment")))
+    rows = distinct_elements(policy_xml).filter(is_policy_fragment(F.col("fragment")))
     parsed = rows.select(
         F.col("file_name").alias("source_file"),
         "element_no",
@@ -237,7 +242,7 @@ def read_xml_policies(policy_xml: DataFrame) -> DataFrame:
 
 def read_xml_parties(policy_xml: DataFrame) -> DataFrame:
     """One row per Party element: its id and optional person fields."""
-    rows = policy_xml.dropDuplicates(["file_name", "element_no"]).filter(is_party_fragment(F.col("fragment")))
+    rows = distinct_elements(policy_xml).filter(is_party_fragment(F.col("fragment")))
     parsed = rows.select(
         F.col("file_name").alias("source_file"),
         "element_no",
