@@ -245,16 +245,15 @@ def conflicting_feed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized rows whose status, coverage or name cannot be reconciled, with the first reason."""
     ft = FeedTables(spark, data_dir, materialize=False)
-    frames = []
-    for p in PROFILE_ORDER:
-        df = ft.canonical(p)
-        reason = F.when(~rules.has_status_rule(p, F.col("raw_status")), F.lit("unmapped_status"))
-        if p != "xml":
-            reason = reason.when(F.col("coverage").isNull(), F.lit("unmapped_coverage"))
-        reason = reason.when(F.col("last_name").isNull(), F.lit("missing_name"))
-        frames.append(
-            df.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-                F.lit(p).alias("profile"), "source_file", "row_no", "number", "reason"
-            )
-        )
-    return _union(frames)
+    return _union([rejected_rows(p, ft.canonical(p)) for p in PROFILE_ORDER])
+
+
+def rejected_rows(profile: str, canonical: DataFrame) -> DataFrame:
+    """Canonical rows that cannot be reconciled, with the first applicable reason."""
+    reason = F.when(~rules.has_status_rule(profile, F.col("raw_status")), F.lit("unmapped_status"))
+    if profile != "xml":
+        reason = reason.when(F.col("coverage").isNull(), F.lit("unmapped_coverage"))
+    reason = reason.when(F.col("last_name").isNull(), F.lit("missing_name"))
+    return canonical.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        F.lit(profile).alias("profile"), "source_file", "row_no", "number", "reason"
+    )
