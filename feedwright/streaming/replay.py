@@ -58,31 +58,41 @@ class BacklogReplay:
                     self.parts[name] = (r["version"], r["path"])
 
     # -- master parts ------------------------------------------------------
-    def _write_part(self, name: str, df: DataFrame) -> None:
+    def _write_part(self, name: str, df: DataFrame, also: list[tuple[str, str, str, int]] = ()) -> None:
+        """Write the next version of one part; ``also`` ledger entries are recorded with it."""
         version = self.parts[name][0] + 1 if name in self.parts else 0
         path = f"{self.root}/parts/{name}/v{version:05d}"
         df.write.mode("overwrite").parquet(path)
-        self.ledger.record(f"part:{name}", f"v{version:05d}", path, version)
+        self.ledger.record_many([(f"part:{name}", f"v{version:05d}", path, version), *also])
         self.parts[name] = (version, path)
 
     def _ensure_parts(self) -> None:
-        """Split the master once into each profile's part and the rest."""
+        """Split the master once, in one write, into each profile's part and the rest."""
         if "rest" in self.parts:
             return
-        master = self.ft.policies.select(*MASTER_COLUMNS)
-        taken = None
+        owners = None
         for p in PROFILE_ORDER:
-            companies = companies_of(self.ft.carriers, PROFILES[p].parent_name)
-            part = master.join(companies, "carrier_id", "left_semi")
-            if taken is not None:
-                part = part.join(taken, "id", "left_anti")
-            self._write_part(p, part)
-            ids = part.select("id")
-            taken = ids if taken is None else taken.unionByName(ids)
-        self._write_part("rest", master.join(taken, "id", "left_anti"))
+            companies = companies_of(self.ft.carriers, PROFILES[p].parent_name).withColumn("part", F.lit(p))
+            owners = companies if owners is None else owners.unionByName(companies)
+        # A company belongs to the first profile listing it.
+        rank = F.array_position(F.array(*[F.lit(p) for p in PROFILE_ORDER]), F.col("part"))
+        owners = owners.groupBy("carrier_id").agg(F.min_by("part", rank).alias("part"))
+        master = self.ft.policies.select(*MASTER_COLUMNS)
+        tagged = master.join(owners, "carrier_id", "left").withColumn("part", F.coalesce("part", F.lit("rest")))
+        path = f"{self.root}/parts/initial"
+        tagged.write.mode("overwrite").partitionBy("part").parquet(path)
+        entries = [(f"part:{name}", "v00000", f"{path}/part={name}", 0) for name in ["rest"] + PROFILE_ORDER]
+        self.ledger.record_many(entries)
+        for name in ["rest"] + PROFILE_ORDER:
+            self.parts[name] = (0, f"{path}/part={name}")
 
     def part(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.parts[name][1])
+        path = self.parts[name][1]
+        try:
+            return self.spark.read.parquet(path).select(*MASTER_COLUMNS)
+        except Exception:
+            # A part with no policies leaves no folder behind.
+            return self.ft.policies.select(*MASTER_COLUMNS).limit(0)
 
     def snapshot(self) -> DataFrame:
         self._ensure_parts()
@@ -128,8 +138,8 @@ class BacklogReplay:
             )
             rows = feed.filter(F.col("source_file") == file_name)
             result = self.ft.reconcile(profile, master=part, files=[file_name], feed=rows, counts=counts).result
-            self._write_part(profile, apply_patches(part, build_patches(result, self.as_of)))
-            self.ledger.record("file", file_name, profile, 0)
+            patched = apply_patches(part, build_patches(result, self.as_of))
+            self._write_part(profile, patched, also=[("file", file_name, profile, 0)])
             self.applied.add(file_name)
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
