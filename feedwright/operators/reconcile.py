@@ -160,7 +160,8 @@ def key_candidates(profile: FeedProfile, scope: DataFrame, counts: DataFrame) ->
     placeholders = scope.filter(F.col("number") == F.lit(PLACEHOLDER))
     if not profile.guard_shared_numbers:
         return placeholders
-    shared = scope.join(shared_numbers(counts), "number", "left_semi")
+    # The placeholder is itself a shared number; its policies are already in.
+    shared = scope.filter(F.col("number") != F.lit(PLACEHOLDER)).join(shared_numbers(counts), "number", "left_semi")
     return placeholders.unionByName(shared)
 
 
