@@ -7,6 +7,8 @@ their side outputs run over the batch of each agency's newest file.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _whole(ft: FeedTables, profile: str) -> R.Reconciliation:
-    """Reconciliation over every landed row of the profile (all files)."""
-    return ft.reconcile(profile, feed=ft.canonical(profile))
+    """The tiers over every landed row of the profile (all files) and its whole scope.
+
+    Unlike a run, these operator views keep ``Replaced`` policies in the
+    scope of every profile; ``exclude_replaced_policies`` removes them.
+    """
+    prof = dataclasses.replace(PROFILES[profile], replaced_before_matching=False)
+    return R.reconcile(prof, reuse(ft.canonical(profile)), ft.scope(prof), ft.counts(), keep=reuse)
 
 
 # -- master -------------------------------------------------------------------
