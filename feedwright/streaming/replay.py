@@ -119,10 +119,15 @@ class BacklogReplay:
                 self.ledger.record("late", row[0], "", 0)
                 self.late.add(row[0])
 
-    def apply_profile(self, profile: str, files: list[str]) -> None:
-        """Apply ``files`` of one profile in order, each against the previous file's result."""
+    def apply_profile(self, profile: str, files: list[str], agencies: dict[str, str] | None = None) -> None:
+        """Apply ``files`` of one profile in order, each against the previous file's result.
+
+        Each file is recorded in the ledger together with its snapshot and,
+        when its agency is known, as that agency's new checkpoint.
+        """
         if not files:
             return
+        agencies = agencies or {}
         others = None
         for p in ["rest"] + PROFILE_ORDER:
             if p != profile:
@@ -139,15 +144,27 @@ class BacklogReplay:
             rows = feed.filter(F.col("source_file") == file_name)
             result = self.ft.reconcile(profile, master=part, files=[file_name], feed=rows, counts=counts).result
             patched = apply_patches(part, build_patches(result, self.as_of))
-            self._write_part(profile, patched, also=[("file", file_name, profile, 0)])
+            entries = [("file", file_name, profile, 0)]
+            if file_name in agencies:
+                entries.append(("checkpoint", file_name, f"{profile}/{agencies[file_name]}", 0))
+            self._write_part(profile, patched, also=entries)
             self.applied.add(file_name)
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
         self._ensure_parts()
         self.record_late(landed)
         pending = self.pending(landed)
+        agencies = {f: a for _p, a, f in pending}
         for profile in PROFILE_ORDER:
-            self.apply_profile(profile, [f for p, _a, f in pending if p == profile])
+            self.apply_profile(profile, [f for p, _a, f in pending if p == profile], agencies)
+
+    def checkpoints(self) -> DataFrame:
+        """The checkpoint this job advanced for each agency: its newest applied file."""
+        entries = self.ledger.entries().filter(F.col("kind") == "checkpoint")
+        parts = F.split(F.col("path"), "/")
+        return entries.groupBy(F.get(parts, 1).alias("agency"), F.get(parts, 0).alias("profile")).agg(
+            F.max_by("name", "recorded_at").alias("file_name"), F.max("recorded_at").alias("recorded_at")
+        )
 
     def run(self, data_dir: str) -> DataFrame:
         query = (

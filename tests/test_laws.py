@@ -66,6 +66,8 @@ def test_replay_applies_each_file_once_and_restarts(spark, small_dir, tmp_path):
     first = rows_of_spark(BacklogReplay(FeedTables(spark, data, materialize=False), root).run(data))
     again = BacklogReplay(FeedTables(spark, data, materialize=False), root)
     assert again.applied == set(chosen[1:])
+    advanced = again.checkpoints().collect()
+    assert [r["file_name"] for r in advanced] == [chosen[-1]]
     assert rows_of_spark(again.run(data)) == first
 
     # The same files applied by hand, oldest first, each against the previous snapshot.
