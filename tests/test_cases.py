@@ -45,3 +45,34 @@ def test_incomplete_policy_cases(spark, tmp_path):
     matched = {r["element_no"]: r for r in cases.match_incomplete_xml(spark, root).collect()}
     assert matched[2]["matched"] and matched[2]["id"] == "p1" and matched[2]["status"] == "Declined"
     assert not matched[1]["matched"] and matched[1]["id"] is None
+
+
+def test_append_skips_present_natural_keys(spark):
+    from feedwright.operators.cases import append_cases, suppress_existing_cases, suppress_known_numbers
+
+    # Case texts and numbers are made up for the test.
+    existing = spark.createDataFrame(
+        [("c1", "r2", "Open", "Policy AL-1 was reviewed", "see {\n  \"POLICY\": \"AL000000001\"\n}"),
+         ("c2", "r9", None, None, "mentions bw000000002 in lower case"),
+         ("c3", "r2", None, "AL000000003X", None)],
+        "id string, record_type_id string, status string, subject string, description string",
+    ).selectExpr("*", "cast(null as string) as origin", "cast(null as string) as reason")
+    candidates = spark.createDataFrame(
+        [("headerless", "AL000000001", "r2"), ("delimited", "BW000000002", "r2"),
+         ("headerless", "AL000000003", "r2")],
+        "profile string, number string, record_type_id string",
+    )
+    fresh = {r["number"] for r in append_cases(existing, candidates).collect()}
+    # AL000000001 is in a description of the same record type; BW000000002 only under another type;
+    # AL000000003 only as part of a longer token.
+    assert fresh == {"BW000000002", "AL000000003"}
+    again = append_cases(existing.unionByName(
+        candidates.filter("number <> 'AL000000001'").selectExpr(
+            "'new' as id", "record_type_id", "null as status", "null as subject", "number as description",
+            "null as origin", "null as reason")), candidates)
+    assert again.count() == 0
+    kept = {r["number"] for r in suppress_existing_cases(candidates, existing).collect()}
+    assert kept == {"AL000000003"}
+    policies = spark.createDataFrame([("AL000000003",), ("00000002",)], "number string")
+    left = {r["number"] for r in suppress_known_numbers(candidates, policies).collect()}
+    assert left == {"AL000000001"}
