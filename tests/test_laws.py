@@ -86,3 +86,14 @@ def test_child_upkeep_restart_adds_nothing(spark, small_dir, tmp_path):
     second = rows_of_spark(maintain_children(spark, small_dir, "opportunities", root))
     assert first == second
     assert os.path.isdir(f"{root}/_stream")
+
+
+def test_staging_replaces_only_the_written_carrier(spark, tmp_path):
+    from feedwright.sources.sinks import stage_partitions
+
+    path = str(tmp_path / "staged")
+    first = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("B", 4)], "carrier string, v int")
+    stage_partitions(first, path)
+    stage_partitions(spark.createDataFrame([("B", 9)], "carrier string, v int"), path)
+    got = sorted((r["carrier"], r["v"]) for r in spark.read.parquet(path).collect())
+    assert got == [("A", 1), ("A", 2), ("B", 9)]
