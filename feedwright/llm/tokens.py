@@ -24,7 +24,7 @@ class WordEncoder:
     ``max_words`` entries, which bounds its memory; the ids do not depend on it.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -36,6 +36,9 @@ class WordEncoder:
         self.lead = " " if self.spaced else ""
         #: What ends each word of a joined call; its last id occurs nowhere else.
         self.mark = self._ids("a \x01")[len(self._ids("a")):]
+        #: By id, whether a token starts (byte-level) or ends (word-level) a word.
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.edge = np.array([t.startswith("\u0120") if self.spaced else t.endswith("</w>") for t in tokens])
         self.words: dict[str, bytes] = {}  # after a blank
         self.starts: dict[str, bytes] = {}  # exactly as given
 
@@ -55,15 +58,8 @@ class WordEncoder:
     def _learn(self, missing: set[str]) -> None:
         parts = {word: self._cut(word) for word in missing}
         cores = {core for core, _ in parts.values()}.difference(self.words)
-        joined = [w for w in cores if w and "\x01" not in w and len(w) <= 64]
-        if joined:
-            ids = np.asarray(self._ids("".join([f" {w} \x01" for w in joined])), dtype="<u4")
-            ends = np.flatnonzero(ids == self.mark[-1])
-            if len(ends) == len(joined):
-                data, start, before = ids.tobytes(), 0, len(self.mark) - 1
-                for word, end in zip(joined, ends.tolist(), strict=True):
-                    self.words[word] = data[4 * start:4 * (end - before)]
-                    start = end + 1
+        self._learn_words([w for w in cores if w.isalpha() and len(w) <= 64])
+        self._learn_marked([w for w in cores if w and w not in self.words and "\x01" not in w and len(w) <= 64])
         for word in cores:
             if word not in self.words:
                 self.words[word] = np.asarray(self._ids(self.lead + word), dtype="<u4").tobytes()
@@ -71,6 +67,32 @@ class WordEncoder:
             if rest:
                 self.words[word] = self.words[core] + b"".join(map(self._exact, rest))
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words of letters in one call and part their ids where tokens start or end a word.
+
+        Each word has at least one such token; where one has more (a letter that its lower case
+        spells with a mark), the numbers differ and all are left to the slower way.
+        """
+        ids = np.asarray(self._ids("".join([f" {w}" for w in words])), dtype="<u4")
+        edges = np.flatnonzero(self.edge[ids])
+        if len(edges) != len(words) or not words:
+            return
+        ends = [*edges[1:].tolist(), len(ids)] if self.spaced else (edges + 1).tolist()
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self.words[word] = data[4 * start:4 * end]
+            start = end
+
+    def _learn_marked(self, words: list[str]) -> None:
+        """Encode words in one call, each followed by a mark."""
+        ids = np.asarray(self._ids("".join([f" {w} \x01" for w in words])), dtype="<u4")
+        ends = np.flatnonzero(ids == self.mark[-1])
+        if len(ends) == len(words):
+            data, start, before = ids.tobytes(), 0, len(self.mark) - 1
+            for word, end in zip(words, ends.tolist(), strict=True):
+                self.words[word] = data[4 * start:4 * (end - before)]
+                start = end + 1
+
     @staticmethod
     def _cut(word: str) -> tuple[str, list[str]]:
         """A word's start and the parts after it, cut at places where every tokenizer here starts a token."""
