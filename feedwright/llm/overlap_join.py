@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from feedwright.config import read_table
 from feedwright.llm.components import components
 from feedwright.llm.shingles import shingle_set
-from feedwright.llm.storage import stored
+from feedwright.llm.storage import sent_if_small, stored
 
 #: Links: 100 * shared >= PERCENT * united.
 PERCENT = 75
 GROUPS = 256
+#: Sets of more shingles than ``LARGE`` are also counted in ``FINE`` groups before they are compared in full.
+LARGE, FINE = 1000, 4096
 #: Shingles that the common order moves to its end: so many of the most frequent.
 FREQUENT = 1 << 17
 #: Sets that meet in one place and are compared at once; larger meetings are split into pairs of blocks.
@@ -275,29 +277,57 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _fine_counts(shingles: np.ndarray) -> bytes | None:
+    """Counts in 4096 groups for sets too large for the coarse ones to tell apart."""
+    if len(shingles) <= LARGE:
+        return None
+    counts = np.bincount((shingles & np.uint64(FINE - 1)).astype(np.int64), minlength=FINE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` of sets that link, by their full shingle sets.  ``firsts``: a document for each set."""
+    """The ``pairs`` of sets that link, by their full shingle sets.  ``firsts``: a document for each set.
+
+    Pairs of large sets first meet as finer counts, so that few large sets are moved in full.
+    """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("fine", pa.binary()), ("shingles", pa.binary())])
+        for batch in batches:
+            sets = [shingle_set(t.as_py()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_pylist([{"set_id": set_id(x), "size": len(x), "fine": _fine_counts(x), "shingles": x.tobytes()} for x in sets], columns)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"set_id": batch.column(0), "shingles": [shingle_set(t.as_py()).tobytes() for t in batch.column(1)]})
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE) for c in ("fine_a", "fine_b"))
+            sizes = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
+            yield batch.select(["a", "b"]).filter(pa.array(_shared_bound(a, b) >= needed(*sizes)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
+            for a, b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
                 a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
                 good.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(asked, "doc_id").dropDuplicates(["set_id"])
-    sets = stored(texts.select("set_id", "text").mapInArrow(shingles, "set_id long, shingles binary"), "shingle-sets")
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-    return both.mapInArrow(compare, "a long, b long")
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    asked = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id").select("doc_id"), "asked-documents")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(asked, "doc_id", "left_semi")
+    sets = stored(texts.select("text").mapInArrow(shingles, "set_id long, size long, fine binary, shingles binary"), "shingle-sets")
+
+    def described(side: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("fine").alias(f"fine_{side}"))
+
+    def whole(side: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}"))
+
+    sizes = pairs.join(described("a").drop("fine_a"), "a").join(described("b").drop("fine_b"), "b").select("a", "b", "size_a", "size_b")
+    large = (F.col("size_a") > LARGE) & (F.col("size_b") > LARGE)
+    finer = (sizes.filter(large).join(described("a").drop("size_a"), "a").join(described("b").drop("size_b"), "b")
+             .select("a", "b", "size_a", "size_b", "fine_a", "fine_b").mapInArrow(bound, "a long, b long"))
+    left = stored(sizes.filter(~large).select("a", "b").unionByName(finer), "pairs")
+    return left.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

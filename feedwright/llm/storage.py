@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.config import shared_dir
 
@@ -41,3 +42,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(ids: DataFrame, label: str, most: int = 1_000_000) -> DataFrame:
+    """Store a narrow table of ids; of up to ``most`` rows, joins send it to all tasks instead of moving the other side."""
+    ids = stored(ids, label)
+    return F.broadcast(ids) if ids.count() <= most else ids
