@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwright.config import read_table
 from feedwright.llm import language_id, overlap_join, packing, toxicity
-from feedwright.llm.storage import stored
+from feedwright.llm.storage import sent_if_small, stored
 from feedwright.llm.tokens import tokenizer_file
 
 #: A text is kept if some language reaches this mean probability.
@@ -34,7 +34,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = overlap_join.near_duplicates(docs).filter("component_id <> doc_id").select("doc_id")
+    copies = sent_if_small(overlap_join.near_duplicates(docs).filter("component_id <> doc_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
