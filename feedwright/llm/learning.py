@@ -22,8 +22,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Dat
     ``per_label`` times ``LONGEST`` characters for each label.
     """
     fit = docs.filter(~held_out() & F.col("text").isNotNull()).select("doc_id", "text")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.filter(~held_out() & F.col("label").isNotNull()).select("doc_id", "label").dropDuplicates(["doc_id"])
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", "label"))
+    usable = labels.filter(~held_out() & F.col("label").isNotNull()).select("doc_id", "label").distinct()
+    sizes = F.broadcast(usable.groupBy("label").agg(F.count("*").alias("size")))
+    # About twice as many as needed pass by their hash alone, so that no large label is ranked whole.
+    drawn = usable.join(sizes, "label").filter(F.pmod(F.xxhash64("doc_id"), F.col("size")) < 2 * per_label)
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    chosen = drawn.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", "label")
     found = fit.join(F.broadcast(chosen), "doc_id").filter(F.length("text").between(1, LONGEST))
     return found.toPandas().sort_values("doc_id", ignore_index=True)[["text", "label"]]
