@@ -34,10 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    path = f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reads; none if the folder is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in system.listStatus(folder)] if system.exists(folder) else []
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,8 +74,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for the several branches of a plan that read it.
 

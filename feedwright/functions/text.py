@@ -26,7 +26,7 @@ def capitalize(c: Column) -> Column:
     Unlike ``initcap`` this does not capitalize later words, so ``VAN DOE``
     becomes ``Van doe``.
     """
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(c.substr(F.lit(2), F.length(c))))
 
 
 def normalize_placeholder(c: Column) -> Column:
@@ -63,7 +63,7 @@ def zip_digits(c: Column) -> Column:
 
 def strip_prefix(c: Column, n: int = 3) -> Column:
     """The text without its first ``n`` characters; null when not longer than ``n``."""
-    return F.when(F.length(c) > n, F.substring(c, n + 1, 1 << 30))
+    return F.when(F.length(c) > n, c.substr(F.lit(n + 1), F.length(c)))
 
 
 def file_base_name(path: Column) -> Column:

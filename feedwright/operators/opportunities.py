@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,23 @@ def expand_children(parents: DataFrame) -> DataFrame:
     return live.select(F.col("id").alias("parent_id"), F.explode(found).alias("line"))
 
 
-def removed_ids(rows: DataFrame, seeds: DataFrame, spark: SparkSession, folder: str,
-                max_rounds: int = 1000) -> DataFrame:
-    """Ids of the seeds and of every row whose parent is removed, transitively.
+def removed_ids(rows: DataFrame, seeds: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the seeds and of every row whose parent is removed, transitively, however long the chain.
 
     Each round joins the newly removed ids to the rows' parent links (an
-    equi join) and keeps only ids not removed before, so cycles end.  The
-    removed set is written every round to bound the plan.
+    equi join) and keeps only ids not removed before, so cycles end.  A
+    round writes only its own ids, next to those of the rounds before.
     """
     links = rows.select("id", "parent_id").filter(F.col("parent_id").isNotNull())
-    removed = cut_lineage(seeds.select("id").distinct(), spark, f"{folder}/removed-0")
-    frontier = removed
-    for i in range(1, max_rounds + 1):
-        children = links.join(frontier.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
-        new = children.select("id").distinct().join(removed, "id", "left_anti")
-        new = cut_lineage(new, spark, f"{folder}/frontier-{i}")
+    removed = f"{folder}/removed"
+    new = cut_lineage(seeds.select("id").distinct(), spark, f"{removed}/round=0")
+    for i in itertools.count(1):
+        known = spark.read.parquet(removed).select("id")
         if new.isEmpty():
-            break
-        removed = cut_lineage(removed.unionByName(new), spark, f"{folder}/removed-{i}")
-        frontier = new
-    return removed
+            return known
+        children = links.join(new.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
+        found = children.select("id").distinct().join(known, "id", "left_anti")
+        new = cut_lineage(found, spark, f"{removed}/round={i}")
 
 
 def cascade_delete(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:

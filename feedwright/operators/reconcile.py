@@ -191,8 +191,10 @@ def _mapped(profile: FeedProfile, raw: Column, days: Column) -> Column:
 
 
 def _differs(mapped: Column, master: Column, aliases: dict) -> Column:
+    """Whether the carrier's status is not what the master holds; ``aliases`` are of master statuses only."""
+    read = rules.fold_status(mapped, rules.WITHDRAWN_ALIASES)
     folded = rules.fold_status(master, aliases) if aliases else master
-    return mapped.isNull() | ~mapped.eqNullSafe(folded)
+    return mapped.isNull() | ~read.eqNullSafe(folded)
 
 
 def collapse_outcomes(profile: FeedProfile, pairs: DataFrame) -> DataFrame:

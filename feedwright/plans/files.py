@@ -53,12 +53,12 @@ WORD = r"[\p{L}\p{N}-]+"
 
 
 def _pieces(units: DataFrame, column: str, lengths: list[int]) -> DataFrame:
-    """Distinct (file, unit, piece) for every substring of ``column`` whose length is in ``lengths``."""
+    """(file, unit, piece) for every substring of ``column`` whose length is in ``lengths``."""
     sized = units.select("file_name", "unit", column,
                          F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
     sized = sized.filter(F.length(column) >= F.col("n"))
     subs = F.expr(f"transform(sequence(1, length({column}) - n + 1), p -> substring({column}, p, n))")
-    return sized.select("file_name", "unit", F.explode(F.array_distinct(subs)).alias("piece")).distinct()
+    return sized.select("file_name", "unit", F.explode(F.array_distinct(subs)).alias("piece"))
 
 
 def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame
     if by_kind.get(False):
         words = texts.select("file_name", "unit", "text",
                              F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("w"))
-        pieces = _pieces(words.select("file_name", "unit", "w").distinct(), "w", by_kind[False])
+        pieces = _pieces(words.select("file_name", "unit", "w"), "w", by_kind[False])
         found.append(pieces.join(tokens.filter(~F.col("whole_text")), F.col("piece") == F.col("anchor")))
     if by_kind.get(True):
         pieces = _pieces(texts.select("file_name", "unit", "text"), "text", by_kind[True])

@@ -83,7 +83,7 @@ def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = materialize(report, "report")
     if not report.isEmpty():
         (
-            report.withColumn("carrier", F.col("profile")).withColumn("as_of", F.lit(AS_OF.isoformat()))
+            report.withColumn("carrier", rules.literal_map({p: PROFILES[p].carrier for p in PROFILE_ORDER})[F.col("profile")]).withColumn("as_of", F.lit(AS_OF.isoformat()))
             .write.mode("append").partitionBy("carrier", "as_of").parquet(f"{root}/report")
         )
     return report

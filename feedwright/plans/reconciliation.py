@@ -111,8 +111,7 @@ def match_exact_number(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for p in PROFILE_ORDER:
         prof = PROFILES[p]
-        feed = reuse(ft.canonical(p))
-        pairs = R.match_exact_number(prof, feed, ft.scope(prof), ft.counts())
+        pairs = R.match_exact_number(prof, ft.canonical(p), ft.scope(prof), ft.counts())
         frames.append(pairs.select(F.lit(p).alias("profile"), *PAIR_OUT))
     return _union(frames)
 

@@ -51,7 +51,6 @@ HEADERLESS = FeedProfile(
     parent_name="Aldermoor Health",
     carrier="Aldermoor",
     status_rule=rules.status_from_reason,
-    aliases=dict(rules.WITHDRAWN_ALIASES),
     approval_from="issued_date",
     termination_from="term_date",
 )
@@ -62,7 +61,7 @@ DELIMITED = FeedProfile(
     carrier="Brightwell",
     status_rule=rules.status_from_term_date,
     guard_shared_numbers=True,
-    aliases={**rules.WITHDRAWN_ALIASES, **rules.DECEASED_ALIASES},
+    aliases=dict(rules.DECEASED_ALIASES),
     withdrawn_from="term_date",
     termination_from="term_date",
 )
@@ -74,7 +73,6 @@ XML = FeedProfile(
     status_rule=rules.status_from_word,
     prefix_tier=True,
     replaced_before_matching=True,
-    aliases=dict(rules.WITHDRAWN_ALIASES),
     approval_from="issued_date",
     row_col="element_no",
 )
@@ -87,7 +85,7 @@ FIXED_WIDTH = FeedProfile(
     guard_shared_numbers=True,
     residual="distinct",
     remove_settled=True,
-    aliases={**rules.WITHDRAWN_ALIASES, **rules.DECEASED_ALIASES},
+    aliases=dict(rules.DECEASED_ALIASES),
 )
 
 PROFILES = {p.name: p for p in (HEADERLESS, DELIMITED, XML, FIXED_WIDTH)}

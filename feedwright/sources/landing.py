@@ -69,8 +69,6 @@ PERSON_FIELDS = [
 
 # CSV dialect of the landed files: comma, double quotes, a doubled quote escapes one.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-# The delimited layout is matched by header name; this many fields are parsed per line.
-DELIMITED_MAX_FIELDS = 32
 
 _STRING = T.StringType()
 
@@ -188,7 +186,10 @@ def read_delimited(feed_lines: DataFrame) -> DataFrame:
     most of the rows is split by the skew-join handling.
     """
     lines = distinct_lines(feed_lines.filter(is_delimited_file(F.col("file_name"))))
-    width = [f"c{i}" for i in range(DELIMITED_MAX_FIELDS)]
+    # As many fields as the widest header can have; quoted commas only make this larger.
+    commas = feed_lines.filter(is_delimited_file(F.col("file_name")) & (F.col("line_no") == 1)).agg(
+        F.max(F.size(F.split("line", ",")))).first()[0]
+    width = [f"c{i}" for i in range(commas or 1)]
     headers = lines.filter(F.col("line_no") == 1).select(
         F.col("file_name").alias("source_file"),
         F.transform(as_array_col(_csv_fields(F.col("line"), width), width), F.lower).alias("header"),
@@ -215,6 +216,12 @@ def _xml_text(c: Column) -> Column:
     return empty_to_null(c)
 
 
+def _xml_at_any_depth(direct: Column, tag: str) -> Column:
+    """The direct child's text; where there is none but the tag occurs, that of the first element so named."""
+    deeper = F.when(F.col("fragment").contains(f"<{tag}"), F.xpath_string("fragment", F.lit(f"//{tag}")))
+    return F.coalesce(_xml_text(direct), _xml_text(deeper))
+
+
 def is_policy_fragment(fragment: Column) -> Column:
     return fragment.rlike(r"^\s*<Policy[\s>/]")
 
@@ -230,12 +237,15 @@ def read_xml_policies(policy_xml: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"),
         "element_no",
         F.from_xml("fragment", POLICY_SCHEMA, XML_OPTIONS).alias("p"),
+        "fragment",
     )
-    participant = F.get(F.get(F.col("p.Life.Coverage"), 0).getField("LifeParticipant"), 0)
+    none = F.array().cast("array<struct<_PartyID:string>>")
+    participants = F.flatten(F.transform("p.Life.Coverage", lambda c: F.coalesce(c.getField("LifeParticipant"), none)))
+    participant = F.get(participants, 0)
     return parsed.select(
         "source_file",
         "element_no",
-        *[_xml_text(F.col(f"p.{tag}")).alias(name) for tag, name in POLICY_FIELDS],
+        *[_xml_at_any_depth(F.col(f"p.{tag}"), tag).alias(name) for tag, name in POLICY_FIELDS],
         _xml_text(participant.getField("_PartyID")).alias("party_id"),
     )
 

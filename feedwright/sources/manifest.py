@@ -81,7 +81,7 @@ def sort_key(profile: Column, path: Column) -> Column:
     rewritten_token = F.when(d.rlike(r"^[0-9]{8}$"),
                              F.concat(F.substring(d, 5, 4), F.substring(d, 1, 4))).otherwise(d)
     rewritten = F.array_join(
-        F.concat(F.slice(tokens, 1, 2), F.array(rewritten_token), F.slice(tokens, 4, 1 << 20)), "_"
+        F.concat(F.slice(tokens, 1, 2), F.array(rewritten_token), F.slice(tokens, F.lit(4), F.size(tokens))), "_"
     )
     dir_part = F.regexp_extract(path, r"^(.*/)?[^/]*$", 1)
     return F.when((profile == F.lit("delimited")) & (F.size(tokens) >= 3),

@@ -19,12 +19,10 @@ work: generated children are keyed by (parent, line) and never added twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import read_table_stream, run_dir
+from ..config import folder_names, read_table_stream, run_dir
 from ..operators.opportunities import expand_children, removed_ids
 
 ROW_COLUMNS = ["id", "parent_id", "lines", "line", "is_deleted", "modified_at"]
@@ -38,15 +36,11 @@ class ChildUpkeep:
         self.version = self._latest_version()
 
     def _latest_version(self) -> int:
-        path = f"{self.root}/state"
-        local = path.replace("file:", "")
-        if "://" in path and not path.startswith("file:"):
-            return -1
-        if not os.path.isdir(local):
-            return -1
-        done = [int(d[1:]) for d in os.listdir(local) if d.startswith("v") and
-                os.path.exists(f"{local}/{d}/_COMMITTED")]
-        return max(done) if done else -1
+        """The newest version whose writing was completed, on any file system; -1 before the first."""
+        state = f"{self.root}/state"
+        done = [int(name[1:]) for name in folder_names(self.spark, state)
+                if "_SUCCESS" in folder_names(self.spark, f"{state}/{name}/_COMMITTED")]
+        return max(done, default=-1)
 
     def _state(self, name: str) -> DataFrame:
         if self.version < 0:
@@ -64,7 +58,9 @@ class ChildUpkeep:
         removed = self._state("removed")
         children = self._state("children")
 
-        batch = batch.select(*ROW_COLUMNS).dropDuplicates(["id"])
+        # Of several changes of one id, the latest counts, and a delete among simultaneous ones.
+        latest = F.max_by(F.struct(*ROW_COLUMNS), F.struct("modified_at", "is_deleted"))
+        batch = batch.groupBy("id").agg(latest.alias("row")).select("row.*")
         inserts = batch.filter(~F.col("is_deleted"))
         deletes = batch.filter(F.col("is_deleted"))
         alive = alive.join(batch.select("id"), "id", "left_anti").unionByName(inserts)

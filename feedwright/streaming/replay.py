@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import read_table_stream, reuse, run_dir
+from ..config import folder_names, read_table_stream, reuse, run_dir
 from ..operators.patches import apply_patches, build_patches
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import manifest as M
@@ -88,11 +88,10 @@ class BacklogReplay:
 
     def part(self, name: str) -> DataFrame:
         path = self.parts[name][1]
-        try:
-            return self.spark.read.parquet(path).select(*MASTER_COLUMNS)
-        except Exception:
+        if not folder_names(self.spark, path):
             # A part with no policies leaves no folder behind.
             return self.ft.policies.select(*MASTER_COLUMNS).limit(0)
+        return self.spark.read.parquet(path).select(*MASTER_COLUMNS)
 
     def snapshot(self) -> DataFrame:
         self._ensure_parts()
