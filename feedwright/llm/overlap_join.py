@@ -28,11 +28,11 @@ from feedwright.llm.storage import sent_if_small, stored
 PERCENT = 75
 GROUPS = 256
 #: Sets of more shingles than ``LARGE`` are also counted in ``FINE`` groups before they are compared in full.
-LARGE, FINE = 1000, 4096
+LARGE, FINE = 1000, 1024
 #: Shingles that the common order moves to its end: so many of the most frequent.
 FREQUENT = 1 << 17
 #: Sets that meet in one place and are compared at once; larger meetings are split into pairs of blocks.
-BLOCK = 512
+BLOCK = 1024
 #: Up to so many sets that meet, all pairs within the bound are compared.
 FEW = 32
 NODE = 16
@@ -278,7 +278,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _fine_counts(shingles: np.ndarray) -> bytes | None:
-    """Counts in 4096 groups for sets too large for the coarse ones to tell apart."""
+    """Counts in ``FINE`` groups for sets too large for the coarse ones to tell apart."""
     if len(shingles) <= LARGE:
         return None
     counts = np.bincount((shingles & np.uint64(FINE - 1)).astype(np.int64), minlength=FINE)
@@ -355,7 +355,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = components(links)
 
     many = met.groupBy("meeting").agg(F.count("*").alias("size")).filter(F.col("size") > FEW).select("meeting")
-    labelled = (met.join(many, "meeting").join(parts.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+    labelled = (met.join(many, "meeting", "left_semi").join(parts.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
     mixed = labelled.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("meeting")
     rest = labelled.join(mixed, "meeting").join(distinct.select("set_id", "n_shingles", "counts"), "set_id")
