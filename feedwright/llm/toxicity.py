@@ -4,14 +4,14 @@ Two zstandard dictionaries are trained, on toxic and on ordinary text: each hold
 that set its texts apart from the other's.  A window that the toxic dictionary compresses to clearly
 fewer bytes than the ordinary one speaks for toxicity.  The number of such windows, given the text's
 length, is turned into a probability on texts that the dictionaries have not seen.  A window is a
-word with the blanks around it, so each distinct word is compressed once per worker.
+word with the blanks around it, so each distinct word is compressed once per task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ RUN, DICTIONARY, CONTRAST = 6, 4096, 25
 TOXIC = 0.3
 #: Zeros before each window, so that none is too short to be compressed.
 _HEAD = b"\0" * 24
-_WORDS = 1_500_000
+_WORDS = 1_000_000
 
 
 def _windows(text: str) -> list[str]:
@@ -179,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = replace(shared.value, seen=set(), telling=set())  # a task's words go with it
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             counts = np.array([own.count(t.as_py()) for t in texts]).reshape(-1, 2)
