@@ -24,7 +24,7 @@ class WordEncoder:
     ``max_words`` entries, which bounds its memory; the ids do not depend on it.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
