@@ -1,10 +1,11 @@
 """Toxic texts by compression distance.
 
-Two zstandard dictionaries are trained, on toxic and on ordinary text: each holds the runs of bytes
-that set its texts apart from the other's.  A window that the toxic dictionary compresses to clearly
-fewer bytes than the ordinary one speaks for toxicity.  The number of such windows, given the text's
-length, is turned into a probability on texts that the dictionaries have not seen.  A window is a
-word with the blanks around it, so each distinct word is compressed once per task.
+Two zstandard dictionaries are trained: one holds the runs of bytes that set toxic texts apart, the
+other the commonest runs of ordinary text.  A window that the toxic dictionary compresses to clearly
+fewer bytes than the ordinary one, measured against its own length, speaks for toxicity.  The number of such windows, given the text's
+length, is turned into a probability on texts that the dictionaries have not seen.  A window is the beginning of a
+word, with the blank before it and without punctuation, so that inflected and compound words count with
+their stem; each distinct word of a text is looked at, and compressed once per task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from string import punctuation
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,19 @@ from feedwright.llm.learning import held_out, labelled_texts
 
 #: Training texts of each label, at most.
 SAMPLE = 2500
-#: Bytes of a run, of a dictionary, and how many times as common a run must be among a dictionary's texts.
-RUN, DICTIONARY, CONTRAST = 6, 4096, 25
+#: Bytes of a run and of a dictionary.
+RUN, DICTIONARY = 7, 4096
+#: How many times as common as in the other texts a run must be to enter the toxic and the ordinary dictionary.
+CONTRASTS, COMMON = (5, 8), 0.5
+#: Bytes of a window.
+WINDOWS = (7, 8, 9)
 #: From this score on, a text counts as toxic.
 TOXIC = 0.3
-#: Zeros before each window, so that none is too short to be compressed.
-_HEAD = b"\0" * 24
+#: Zeros around each window: none is too short to be compressed, and matches are found up to its last byte.
+_HEAD, _TAIL = b"\0" * 24, b"\0" * 16
+#: Bytes that a telling window may have to save for each of its own.  Of these, the windows and the contrasts,
+#: training takes those that do best on texts outside the dictionaries.
+SAVINGS = tuple(n / 10 for n in range(3, 16))
 _WORDS = 1_000_000
 
 
@@ -39,7 +49,12 @@ def _windows(text: str) -> list[str]:
 
 
 def _bytes(word: str) -> bytes:
-    return f" {word} ".encode("utf-8", "surrogatepass")
+    return f" {word.strip(punctuation) or word} ".encode("utf-8", "surrogatepass")
+
+
+def _spread(window: bytes) -> bytes:
+    """All runs of three bytes in a row, so that a whole known word saves far more than a match costs."""
+    return b"".join(window[i:i + 3] for i in range(len(window) - 2))
 
 
 def _runs(texts: list[str]) -> Counter:
@@ -51,13 +66,28 @@ def _runs(texts: list[str]) -> Counter:
     return found
 
 
-def train_dictionary(own: Counter, other: Counter, n_own: int, n_other: int) -> bytes:
-    """The runs most telling for a dictionary's texts, merged where they overlap, the best at its end."""
+def _without_copies(texts: list[str]) -> list[str]:
+    """The first of all texts that share the smallest hash of three words in a row, as near copies mostly do.
+
+    What a passage copied into several texts says would otherwise seem to be telling.
+    """
+    first = {}
+    for text in texts:
+        words = _windows(text)
+        first.setdefault(min(crc32(" ".join(words[i:i + 3]).encode("utf-8", "surrogatepass")) for i in range(max(1, len(words) - 2))), text)
+    return list(first.values())
+
+
+def train_dictionary(own: Counter, other: Counter, n_own: int, n_other: int, contrast: float, least: int) -> bytes:
+    """The commonest runs of a dictionary's own texts, merged where they overlap, the best at its end.
+
+    A run must be in ``least`` own texts and ``contrast`` times as common there as in the others.
+    """
     telling = {}
     for run, count in own.items():
         ratio = (count + 0.5) / n_own / ((other[run] + 0.5) / n_other)
-        if count >= 4 and ratio > CONTRAST:
-            telling[run] = count * np.log(ratio)
+        if count >= least and ratio > contrast:
+            telling[run] = count
     parts: list[bytes] = []
     for run in sorted(telling, key=lambda r: (-telling[r], r)):
         for i, part in enumerate(parts):
@@ -76,13 +106,24 @@ def train_dictionary(own: Counter, other: Counter, n_own: int, n_other: int) ->
     return b"".join(reversed(parts)) + b"\0" * 8
 
 
+def train_dictionaries(toxic: list[str], ordinary: list[str]) -> list[tuple[bytes, bytes]]:
+    """A toxic and an ordinary dictionary for each of ``CONTRASTS``."""
+    bags = [_without_copies(toxic), _without_copies(ordinary)]
+    runs, sizes = [_runs(bag) for bag in bags], [len(bag) for bag in bags]
+    # So many toxic texts, and no others, hold one of all these runs by chance once in a hundred samples.
+    least = int(np.ceil(np.log(100 * (1 + len(runs[0]))) / np.log(sum(sizes) / sizes[0])))
+    common = train_dictionary(*runs[::-1], *sizes[::-1], COMMON, 2)
+    return [(train_dictionary(*runs, *sizes, contrast, least), common) for contrast in CONTRASTS]
+
+
 @dataclass
 class ToxicityModel:
-    """Dictionaries, the bytes a telling window must save, and the weights of the final probability."""
+    """Dictionaries, a window's size, the bytes it must save for each of its own, and the weights of the final probability."""
 
     toxic: bytes
     ordinary: bytes
-    saved: int = 3
+    window: int = 8
+    saved: float = 0.5
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
     seen: set[str] = field(default_factory=set, repr=False)
     telling: set[str] = field(default_factory=set, repr=False)
@@ -94,16 +135,19 @@ class ToxicityModel:
         return self.__dict__ | {"packers": None, "seen": set(), "telling": set()}
 
     def savings(self, words: list[str]) -> np.ndarray:
-        """Bytes that the toxic dictionary saves over the ordinary one, for each window."""
+        """Bytes that the toxic dictionary saves over the ordinary one, for each byte of a window."""
         if self.packers is None:
             self.packers = [zstandard.ZstdCompressor(
-                level=3, dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                level=3, dict_data=zstandard.ZstdCompressionDict(_spread(d), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                 write_content_size=False, write_checksum=False, write_dict_id=False) for d in (self.ordinary, self.toxic)]
         if not words:
-            return np.zeros(0, np.int64)
-        windows = [_HEAD + _bytes(w) for w in words]
+            return np.zeros(0)
+        own = [_bytes(w)[:self.window] for w in words]
+        places = {w: i for i, w in enumerate(dict.fromkeys(own))}
+        windows = [_HEAD + _spread(w) + _TAIL for w in places]
         ordinary, toxic = ([len(x) for x in p.multi_compress_to_buffer(windows, threads=0)] for p in self.packers)
-        return np.subtract(ordinary, toxic)
+        saved = np.subtract(ordinary, toxic) / np.array([len(w) for w in places])
+        return saved[[places[w] for w in own]]
 
     def count(self, text: str | None) -> tuple[int, int]:
         """Telling windows and all windows of a whole text."""
@@ -141,28 +185,27 @@ def _fit(counts: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.
 def train(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """Train on labelled texts; ``share`` is the part of toxic ones among all documents.
 
-    Two of three texts make the dictionaries, the third sets the threshold and the weights.  With only
+    Two of three texts make dictionaries, on which the third chooses the windows, the threshold and the weights.  With only
     one label, every text scores that label's share.
     """
     part = np.arange(len(texts)) % 3 < 2
     bags = [[t for t, y, p in zip(texts, toxic, part, strict=True) if p and y == label] for label in (1, 0)]
     if not bags[0] or not bags[1] or len(set(toxic[~part])) < 2:
         share = min(max(share, 1e-6), 1 - 1e-6)
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, 1 << 30, (float(np.log(share / (1 - share))), 0.0, 0.0))
-    runs = [_runs(bag) for bag in bags]
-    sizes = [len(bag) for bag in bags]
-    model = ToxicityModel(train_dictionary(*runs, *sizes), train_dictionary(*runs[::-1], *sizes[::-1]))
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, WINDOWS[0], float("inf"), (float(np.log(share / (1 - share))), 0.0, 0.0))
     rest, own = [_windows(t) for t, p in zip(texts, part, strict=True) if not p], toxic[~part]
     words = sorted({w for text in rest for w in text})
-    saved = dict(zip(words, model.savings(words).tolist(), strict=True))
-    savings = [np.array([saved[w] for w in text]) for text in rest]
     weight = np.where(own == 1, share / own.mean(), (1 - share) / (1 - own.mean()))
-    fits = []
-    for least in range(1, 9):
-        counts = np.array([(int((s >= least).sum()), len(s)) for s in savings])
-        fits.append((*_fit(counts, own, weight)[::-1], least))
-    _, weights, model.saved = min(fits, key=lambda f: (f[0], f[2]))
-    model.weights = tuple(weights.tolist())
+    best, model = np.inf, None
+    for pair in train_dictionaries(*bags):
+        for window in WINDOWS:
+            tried = ToxicityModel(*pair, window)
+            saved = dict(zip(words, tried.savings(words).tolist(), strict=True))
+            savings = [np.array([saved[w] for w in text]) for text in rest]
+            for tried.saved in SAVINGS:
+                weights, loss = _fit(np.array([(int((s >= tried.saved).sum()), len(s)) for s in savings]), own, weight)
+                if loss < best:
+                    best, model = loss, replace(tried, weights=tuple(weights.tolist()))
     return model
 
 
