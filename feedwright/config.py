@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Optional: a lasting folder where recurring jobs keep snapshots, ledgers and stream checkpoints.
+STATE_CONF = "spark.feedwright.state.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,6 +39,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, job: str) -> str:
+    """The folder that runs of a recurring ``job`` share, so that each continues the one before.
+
+    It lies under the folder named by ``spark.feedwright.state.dir``.  Without that setting every run
+    starts anew in a fresh folder.
+    """
+    root = spark.conf.get(STATE_CONF, None)
+    return f"{root.rstrip('/')}/{job}" if root else run_dir(spark, job)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any file system that Spark reads; none if the folder is missing."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import reuse, run_dir
+from ..config import folder_names, reuse, run_dir, state_dir
 from ..operators import cases as C
 from ..operators.reconcile import first_by_row
 from ..profiles import PROFILE_ORDER
@@ -70,8 +70,8 @@ def suppress_known_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_suppressed(FeedTables(spark, data_dir))
 
 
-def case_suppressed(ft: FeedTables) -> DataFrame:
-    return C.suppress_existing_cases(known_suppressed(ft), ft.table("cases"))
+def case_suppressed(ft: FeedTables, existing: DataFrame | None = None) -> DataFrame:
+    return C.suppress_existing_cases(known_suppressed(ft), ft.table("cases") if existing is None else existing)
 
 
 def suppress_existing_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,8 @@ def _xml_descriptions(ft: FeedTables) -> DataFrame:
     )
 
 
-def unmatched_case_frame(ft: FeedTables) -> DataFrame:
-    rows = case_suppressed(ft)
+def unmatched_case_frame(ft: FeedTables, existing: DataFrame | None = None) -> DataFrame:
+    rows = case_suppressed(ft, existing)
     details = _union([
         source_row_json_frame(ft, p).select("profile", "source_file", "row_no", F.col("json").alias("detail"))
         for p in ("headerless", "delimited", "fixed_width")
@@ -110,8 +110,26 @@ def unmatched_case_frame(ft: FeedTables) -> DataFrame:
     return C.new_cases(with_detail, queue_id, record_type_id, sentence)
 
 
+def _written_cases(ft: FeedTables) -> str:
+    """The table that opened cases are appended to; it starts as a copy of the given cases."""
+    path = f"{state_dir(ft.spark, 'cases')}/cases"
+    if not folder_names(ft.spark, path):
+        ft.table("cases").select(*CASE_COLUMNS).write.parquet(path)
+    return path
+
+
+def _append(spark: SparkSession, cases: DataFrame, path: str) -> None:
+    """Append the ``cases`` whose natural key the table at ``path`` does not hold yet."""
+    fresh = reuse(C.append_cases(spark.read.parquet(path), one_per_natural_key(cases)))
+    _as_case_rows(fresh, dt.datetime.combine(AS_OF, dt.time())).write.mode("append").parquet(path)
+
+
 def open_cases_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    cases = unmatched_case_frame(FeedTables(spark, data_dir))
+    """Open a case for each unmatched number that has none yet, and append them to the cases table."""
+    ft = FeedTables(spark, data_dir)
+    path = _written_cases(ft)
+    cases = reuse(unmatched_case_frame(ft, spark.read.parquet(path)))
+    _append(spark, cases, path)
     return cases.select("profile", "number", "owner_id", "status", "origin", "reason", "subject",
                         "record_type_id", "description")
 
@@ -122,7 +140,8 @@ def open_cases_for_incomplete_xml(spark: SparkSession, data_dir: str) -> DataFra
     rows = rows.join(_xml_descriptions(ft), ["source_file", "row_no"], "left")
     queue_id, record_type_id = C.constant_ids(ft.table("crm_entities"))
     description = F.concat(F.lit(C.INCOMPLETE_SENTENCE), F.coalesce(F.col("detail"), F.lit("")))
-    cases = C.new_cases(rows, queue_id, record_type_id, description)
+    cases = reuse(C.new_cases(rows, queue_id, record_type_id, description))
+    _append(spark, cases.withColumn("profile", F.lit("xml")), _written_cases(ft))
     return cases.select("source_file", F.col("row_no").alias("element_no"), "number", "owner_id", "status",
                         "origin", "reason", "subject", "record_type_id", "description")
 

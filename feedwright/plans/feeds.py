@@ -65,20 +65,26 @@ def resolve_policy_party(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def normalized_feed(ft: FeedTables, profile: str) -> DataFrame:
+    """All columns of a profile's normalized feed, without the raw line."""
+    feed = _drop_line(ft.normalized(profile))
+    return feed.drop("zip") if profile in ("headerless", "delimited") else feed
+
+
 def normalize_fixed_width_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _drop_line(_tables(spark, data_dir).normalized("fixed_width"))
+    return normalized_feed(_tables(spark, data_dir), "fixed_width")
 
 
 def normalize_headerless_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _drop_line(_tables(spark, data_dir).normalized("headerless")).drop("zip")
+    return normalized_feed(_tables(spark, data_dir), "headerless")
 
 
 def normalize_delimited_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _drop_line(_tables(spark, data_dir).normalized("delimited")).drop("zip")
+    return normalized_feed(_tables(spark, data_dir), "delimited")
 
 
 def normalize_xml_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tables(spark, data_dir).normalized("xml")
+    return normalized_feed(_tables(spark, data_dir), "xml")
 
 
 def drop_excluded_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that turn changes into master snapshots and reports.
 
-Snapshots, reports and staged feeds are written under the shared folder
-(``spark.checkpoint.dir``); each run takes a fresh sub-folder and records
-what it wrote in a ledger table next to it.
+Reports and staged feeds are written under the shared folder
+(``spark.checkpoint.dir``), each run in a fresh sub-folder.  Master snapshots
+continue from run to run where a lasting folder is set (``config.state_dir``);
+a ledger table next to them records what was written.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import materialize, run_dir
-from ..functions import rules
+from ..config import materialize, run_dir, state_dir
 from ..operators.patches import apply_patches, build_patches, changed_by, guard_pending
-from ..operators.reconcile import first_by_row
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources.master import MASTER_COLUMNS
-from ..sources.sinks import Ledger, stage_partitions, write_snapshot
+from ..sources.sinks import Ledger, stage_partition, write_snapshot
 from .context import FeedTables
-from .reconciliation import _union
+from .feeds import normalized_feed
+from .reconciliation import _union, current_master, report_rows, write_report
 
 MAX_ROUNDS = 10
 
@@ -41,34 +41,11 @@ def build_policy_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_policy_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next master snapshot with this run's patches and return it."""
     ft = FeedTables(spark, data_dir)
-    root = run_dir(spark, "master")
+    root = state_dir(spark, "master")
     ledger = Ledger(spark, f"{root}/_ledger")
-    patches = build_patches(all_results(ft), AS_OF)
-    return write_snapshot(apply_patches(ft.policies.select(*MASTER_COLUMNS), patches), root, ledger)
-
-
-def _report_rows(ft: FeedTables, profile: str, master: DataFrame) -> DataFrame:
-    rec = ft.reconcile(profile, master=master)
-    rows = rec.result.filter(~F.col("status").eqNullSafe(F.lit(rules.PENDING))).select(
-        "profile", "id", "number", "status"
-    )
-    if profile == "fixed_width":
-        return rows.select("*", F.lit(None).cast("string").alias("source_file"),
-                           F.lit(None).cast("bigint").alias("row_no"))
-    feed = ft.batch(profile).select("source_file", "row_no", F.col("number").alias("feed_number"))
-    if profile == "xml":
-        inc = ft.incomplete_matches().select("source_file", "row_no", F.col("number").alias("feed_number"))
-        feed = feed.unionByName(inc)
-        direct = feed.withColumn("number", F.col("feed_number"))
-        prefixed = feed.filter(F.col("feed_number").startswith(rules.XML_RX_PREFIX)).withColumn(
-            "number", F.expr("substring(feed_number, 4)")
-        )
-        feed = direct.unionByName(prefixed)
-    else:
-        feed = feed.withColumn("number", F.col("feed_number"))
-    first = first_by_row(feed.select("number", "source_file", "row_no"), ["number"])
-    return rows.join(first, "number", "left").select("profile", "id", "number", "status", "source_file",
-                                                     "row_no")
+    master = current_master(ft, ledger)
+    patches = build_patches(all_results(ft, master), AS_OF)
+    return write_snapshot(apply_patches(master, patches), root, ledger)
 
 
 def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +56,9 @@ def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     patches = build_patches(all_results(ft), AS_OF)
     snapshot = write_snapshot(apply_patches(ft.policies.select(*MASTER_COLUMNS), patches), f"{root}/master",
                               ledger)
-    report = _union([_report_rows(ft, p, snapshot) for p in PROFILE_ORDER])
+    report = _union([report_rows(ft, p, snapshot) for p in PROFILE_ORDER])
     report = materialize(report, "report")
-    if not report.isEmpty():
-        (
-            report.withColumn("carrier", rules.literal_map({p: PROFILES[p].carrier for p in PROFILE_ORDER})[F.col("profile")]).withColumn("as_of", F.lit(AS_OF.isoformat()))
-            .write.mode("append").partitionBy("carrier", "as_of").parquet(f"{root}/report")
-        )
+    write_report(report, f"{root}/report")
     return report
 
 
@@ -126,6 +99,10 @@ def stage_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = FeedTables(spark, data_dir, materialize=False)
     path = f"{run_dir(spark, 'staging')}/feed"
     for p in PROFILE_ORDER + ["fixed_width"]:
-        stage_partitions(ft.canonical(p).withColumn("carrier", F.lit(PROFILES[p].carrier)), path)
-    staged = spark.read.parquet(path)
+        # Fixed-width files keep the date as landed, so the shared column holds text for every carrier.
+        feed = normalized_feed(ft, p)
+        if "term_date" in feed.columns:
+            feed = feed.withColumn("term_date", F.col("term_date").cast("string"))
+        stage_partition(feed, path, PROFILES[p].carrier)
+    staged = spark.read.option("mergeSchema", True).parquet(path)
     return staged.groupBy("carrier").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -12,12 +12,15 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import reuse
+from .. import AS_OF
+from ..config import reuse, state_dir
 from ..functions import rules
 from ..functions.text import normalize_placeholder
 from ..operators import reconcile as R
+from ..operators.patches import apply_patches, build_patches
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import master as MS
+from ..sources.sinks import Ledger, write_snapshot
 from .context import FeedTables
 
 
@@ -219,20 +222,83 @@ def first_change_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 RESULT_COLUMNS = ["id", "number", "status", "tier"]
 
 
+def current_master(ft: FeedTables, ledger: Ledger) -> DataFrame:
+    """The newest snapshot of the master in ``ledger``, or the policies table before the first one."""
+    path = ledger.latest("snapshot")
+    return (ft.spark.read.parquet(path) if path else ft.policies).select(*MS.MASTER_COLUMNS)
+
+
+def report_rows(ft: FeedTables, profile: str, master: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    """Changes other than pending ones that a run against the patched ``master`` still finds, with their feed row."""
+    rec = ft.reconcile(profile, master=master, feed=batch)
+    rows = rec.result.filter(~F.col("status").eqNullSafe(F.lit(rules.PENDING))).select(
+        "profile", "id", "number", "status"
+    )
+    if profile == "fixed_width":
+        return rows.select("*", F.lit(None).cast("string").alias("source_file"),
+                           F.lit(None).cast("bigint").alias("row_no"))
+    feed = (ft.batch(profile) if batch is None else batch).select("source_file", "row_no", F.col("number").alias("feed_number"))
+    if profile == "xml":
+        inc = ft.incomplete_matches().select("source_file", "row_no", F.col("number").alias("feed_number"))
+        feed = feed.unionByName(inc)
+        direct = feed.withColumn("number", F.col("feed_number"))
+        prefixed = feed.filter(F.col("feed_number").startswith(rules.XML_RX_PREFIX)).withColumn(
+            "number", F.expr("substring(feed_number, 4)")
+        )
+        feed = direct.unionByName(prefixed)
+    else:
+        feed = feed.withColumn("number", F.col("feed_number"))
+    first = R.first_by_row(feed.select("number", "source_file", "row_no"), ["number"])
+    return rows.join(first, "number", "left").select("profile", "id", "number", "status", "source_file",
+                                                     "row_no")
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Append a report's rows by carrier and run date; an empty report writes nothing."""
+    if not report.isEmpty():
+        carriers = rules.literal_map({p: PROFILES[p].carrier for p in PROFILE_ORDER})
+        (
+            report.withColumn("carrier", carriers[F.col("profile")]).withColumn("as_of", F.lit(AS_OF.isoformat()))
+            .write.mode("append").partitionBy("carrier", "as_of").parquet(path)
+        )
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    """Reconcile a profile's newest files with the master and record the outcome; returns the changes.
+
+    Written next to each other: the next master snapshot, the report of what still differs from it,
+    the conflicting and rejected feed rows (XML files have no such outputs), and the ledger, which lists
+    the snapshot and the processed files.
+    """
+    ft = FeedTables(spark, data_dir)
+    root = state_dir(spark, f"reconcile-{profile}")
+    ledger = Ledger(spark, f"{root}/_ledger")
+    master, batch = current_master(ft, ledger), reuse(ft.batch(profile))
+    rec = ft.reconcile(profile, master=master, feed=batch)
+    result = reuse(rec.result)
+    snapshot = write_snapshot(apply_patches(master, build_patches(result, AS_OF)), root, ledger)
+    write_report(reuse(report_rows(ft, profile, snapshot, batch)), f"{root}/report")
+    if profile != "xml":
+        rec.conflicts.write.mode("append").parquet(f"{root}/conflicts")
+        rejected_rows(profile, batch).write.mode("append").parquet(f"{root}/rejected")
+    ledger.record_many([("file", name, profile, 0) for name in ft.newest_files(profile)])
+    return result.select(*RESULT_COLUMNS)
+
+
 def reconcile_headerless_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedTables(spark, data_dir).reconcile("headerless").result.select(*RESULT_COLUMNS)
+    return run_reconciliation(spark, data_dir, "headerless")
 
 
 def reconcile_delimited_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedTables(spark, data_dir).reconcile("delimited").result.select(*RESULT_COLUMNS)
+    return run_reconciliation(spark, data_dir, "delimited")
 
 
 def reconcile_xml_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedTables(spark, data_dir).reconcile("xml").result.select(*RESULT_COLUMNS)
+    return run_reconciliation(spark, data_dir, "xml")
 
 
 def reconcile_fixed_width_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedTables(spark, data_dir).reconcile("fixed_width").result.select(*RESULT_COLUMNS)
+    return run_reconciliation(spark, data_dir, "fixed_width")
 
 
 def settled_ambiguous_policies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import folder_names, read_table_stream, run_dir
+from ..config import folder_names, read_table_stream, state_dir
 from ..operators.opportunities import expand_children, removed_ids
 
 ROW_COLUMNS = ["id", "parent_id", "lines", "line", "is_deleted", "modified_at"]
@@ -108,4 +108,4 @@ def maintain_children(spark: SparkSession, source_dir: str, table: str, root: st
 
 def maintain_child_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the opportunities table through the upkeep job; return the final table."""
-    return maintain_children(spark, data_dir, "opportunities", run_dir(spark, "children"))
+    return maintain_children(spark, data_dir, "opportunities", state_dir(spark, "children"))

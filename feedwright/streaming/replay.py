@@ -15,11 +15,13 @@ the ledger but not applied.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import folder_names, read_table_stream, reuse, run_dir
+from ..config import folder_names, read_table_stream, reuse, state_dir
 from ..operators.patches import apply_patches, build_patches
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import manifest as M
@@ -61,8 +63,8 @@ class BacklogReplay:
     def _write_part(self, name: str, df: DataFrame, also: list[tuple[str, str, str, int]] = ()) -> None:
         """Write the next version of one part; ``also`` ledger entries are recorded with it."""
         version = self.parts[name][0] + 1 if name in self.parts else 0
-        path = f"{self.root}/parts/{name}/v{version:05d}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/parts/{name}/v{version:05d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
         self.ledger.record_many([(f"part:{name}", f"v{version:05d}", path, version), *also])
         self.parts[name] = (version, path)
 
@@ -79,8 +81,8 @@ class BacklogReplay:
         owners = owners.groupBy("carrier_id").agg(F.min_by("part", rank).alias("part"))
         master = self.ft.policies.select(*MASTER_COLUMNS)
         tagged = master.join(owners, "carrier_id", "left").withColumn("part", F.coalesce("part", F.lit("rest")))
-        path = f"{self.root}/parts/initial"
-        tagged.write.mode("overwrite").partitionBy("part").parquet(path)
+        path = f"{self.root}/parts/initial-{uuid.uuid4().hex[:12]}"
+        tagged.write.partitionBy("part").parquet(path)
         entries = [(f"part:{name}", "v00000", f"{path}/part={name}", 0) for name in ["rest"] + PROFILE_ORDER]
         self.ledger.record_many(entries)
         for name in ["rest"] + PROFILE_ORDER:
@@ -101,20 +103,35 @@ class BacklogReplay:
         return out
 
     # -- files ---------------------------------------------------------------
-    def pending(self, landed: DataFrame) -> list[tuple[str, str, str]]:
+    def current_checkpoints(self) -> DataFrame:
+        """The checkpoints table, with the agencies that this job moved on at their newest applied file.
+
+        A checkpoint counts from the landing time of its file, so that a file which lands later but
+        precedes it by name is late.
+        """
+        table = self.ft.table("checkpoints").select("agency", "profile", "file_name", "recorded_at")
+        if not self.applied:
+            return table
+        landed = self.ft.ranked.select("file_name", "received_at")
+        before = table.groupBy("agency").agg(F.max("recorded_at").alias("before"))
+        moved = self.checkpoints().drop("recorded_at").join(landed, "file_name").join(before, "agency", "left")
+        moved = moved.select("agency", "profile", "file_name", F.greatest("received_at", "before").alias("recorded_at"))
+        return table.join(moved, "agency", "left_anti").unionByName(moved)
+
+    def pending(self, landed: DataFrame, checkpoints: DataFrame) -> list[tuple[str, str, str]]:
         """(profile, agency, file) pending among ``landed`` files and not yet applied, in order."""
         ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
-        pending = M.pending_feed_files(ranked, self.ft.table("checkpoints"))
+        pending = M.pending_feed_files(ranked, checkpoints)
         rank = F.array_position(F.array(*[F.lit(p) for p in PROFILE_ORDER]), F.col("profile"))
         rows = pending.select("profile", "agency", "file_name", "apply_order", rank.alias("r")).orderBy(
             "r", "agency", "apply_order").collect()
         return [(r["profile"], r["agency"], r["file_name"]) for r in rows if r["file_name"] not in self.applied]
 
-    def record_late(self, landed: DataFrame) -> None:
+    def record_late(self, landed: DataFrame, checkpoints: DataFrame) -> None:
         ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
-        late = M.late_feed_files(ranked, self.ft.table("checkpoints")).select("file_name").collect()
+        late = M.late_feed_files(ranked, checkpoints).select("file_name").collect()
         for row in late:
-            if row[0] not in self.late:
+            if row[0] not in self.late and row[0] not in self.applied:
                 self.ledger.record("late", row[0], "", 0)
                 self.late.add(row[0])
 
@@ -151,8 +168,9 @@ class BacklogReplay:
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
         self._ensure_parts()
-        self.record_late(landed)
-        pending = self.pending(landed)
+        checkpoints = self.current_checkpoints()
+        self.record_late(landed, checkpoints)
+        pending = self.pending(landed, checkpoints)
         agencies = {f: a for _p, a, f in pending}
         for profile in PROFILE_ORDER:
             self.apply_profile(profile, [f for p, _a, f in pending if p == profile], agencies)
@@ -179,6 +197,9 @@ class BacklogReplay:
 
 
 def replay_feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every pending landed file, oldest first per agency; return the final master."""
+    """Apply every pending landed file, oldest first per agency; return the final master.
+
+    With a lasting state folder (``config.state_dir``) a later run resumes where this one stopped.
+    """
     ft = FeedTables(spark, data_dir, materialize=False)
-    return BacklogReplay(ft, run_dir(spark, "replay")).run(data_dir)
+    return BacklogReplay(ft, state_dir(spark, "replay")).run(data_dir)

@@ -89,11 +89,10 @@ def test_child_upkeep_restart_adds_nothing(spark, small_dir, tmp_path):
 
 
 def test_staging_replaces_only_the_written_carrier(spark, tmp_path):
-    from feedwright.sources.sinks import stage_partitions
+    from feedwright.sources.sinks import stage_partition
 
     path = str(tmp_path / "staged")
-    first = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("B", 4)], "carrier string, v int")
-    stage_partitions(first, path)
-    stage_partitions(spark.createDataFrame([("B", 9)], "carrier string, v int"), path)
+    for carrier, values in (("A", [1, 2]), ("B/b", [3, 4]), ("C", [5]), ("B/b", [9]), ("C", [])):
+        stage_partition(spark.createDataFrame([(v,) for v in values], "v int"), path, carrier)
     got = sorted((r["carrier"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [("A", 1), ("A", 2), ("B", 9)]
+    assert got == [("A", 1), ("A", 2), ("B/b", 9)]
