@@ -2,10 +2,11 @@
 
 Two zstandard dictionaries are trained: one holds the runs of bytes that set toxic texts apart, the
 other the commonest runs of ordinary text.  A window that the toxic dictionary compresses to clearly
-fewer bytes than the ordinary one, measured against its own length, speaks for toxicity.  The number of such windows, given the text's
-length, is turned into a probability on texts that the dictionaries have not seen.  A window is the beginning of a
-word, with the blank before it and without punctuation, so that inflected and compound words count with
-their stem; each distinct word of a text is looked at, and compressed once per task.
+fewer bytes than the ordinary one, measured against its own length, speaks for toxicity.  Overlapping windows cover
+every word to its last byte, with blanks for punctuation, so that stems count in inflected and compound words and in
+sentences written without blanks.  Windows inside a word have a threshold of their own, as syllables meet there by
+chance.  The number of words with a telling window, given the text's length, is turned into a probability on texts
+that the dictionaries have not seen; each distinct word is compressed once per task.
 """
 
 from __future__ import annotations
@@ -41,7 +42,14 @@ _HEAD, _TAIL = b"\0" * 24, b"\0" * 16
 #: Bytes that a telling window may have to save for each of its own.  Of these, the windows and the contrasts,
 #: training takes those that do best on texts outside the dictionaries.
 SAVINGS = tuple(n / 10 for n in range(3, 16))
+#: Loss, as a multiple of the least, up to which models count as equally good.
+SLACK = 1.1
 _WORDS = 1_000_000
+#: Bytes searched for windows at once, and texts whose new words are.
+_TOGETHER, _TEXTS = 1 << 19, 32
+#: Only windows that share a run of so many bytes with the toxic dictionary can tell; others save by chance, if at all.
+_SHARED = 4
+_BLANKS = str.maketrans(dict.fromkeys(punctuation, " "))
 
 
 def _windows(text: str) -> list[str]:
@@ -49,7 +57,9 @@ def _windows(text: str) -> list[str]:
 
 
 def _bytes(word: str) -> bytes:
-    return f" {word.strip(punctuation) or word} ".encode("utf-8", "surrogatepass")
+    if not word.isalnum():
+        word = " ".join(word.translate(_BLANKS).split()) or word
+    return f" {word} ".encode("utf-8", "surrogatepass")
 
 
 def _spread(window: bytes) -> bytes:
@@ -57,6 +67,11 @@ def _spread(window: bytes) -> bytes:
     return b"".join(window[i:i + 3] for i in range(len(window) - 2))
 
 
+def _fours(data: bytes) -> np.ndarray:
+    """The number that each run of ``_SHARED`` bytes makes."""
+    return np.ndarray((max(0, len(data) - _SHARED + 1),), "<u4", data, strides=(1,))
+
+
 def _runs(texts: list[str]) -> Counter:
     """Texts that hold each run of bytes."""
     found: Counter = Counter()
@@ -118,12 +133,13 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> list[tuple[byte
 
 @dataclass
 class ToxicityModel:
-    """Dictionaries, a window's size, the bytes it must save for each of its own, and the weights of the final probability."""
+    """Dictionaries, a window's size, the bytes it must save for each of its own after a blank and inside a word, and the weights."""
 
     toxic: bytes
     ordinary: bytes
     window: int = 8
     saved: float = 0.5
+    inside: float = 0.5
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
     seen: set[str] = field(default_factory=set, repr=False)
     telling: set[str] = field(default_factory=set, repr=False)
@@ -135,35 +151,53 @@ class ToxicityModel:
         return self.__dict__ | {"packers": None, "seen": set(), "telling": set()}
 
     def savings(self, words: list[str]) -> np.ndarray:
-        """Bytes that the toxic dictionary saves over the ordinary one, for each byte of a window."""
+        """Bytes that the toxic dictionary saves over the ordinary one, for each byte of a window.
+
+        For each word, the most of any window that begins after a blank, and of any other.
+        """
         if self.packers is None:
             self.packers = [zstandard.ZstdCompressor(
                 level=3, dict_data=zstandard.ZstdCompressionDict(_spread(d), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                 write_content_size=False, write_checksum=False, write_dict_id=False) for d in (self.ordinary, self.toxic)]
-        if not words:
-            return np.zeros(0)
-        own = [_bytes(w)[:self.window] for w in words]
-        places = {w: i for i, w in enumerate(dict.fromkeys(own))}
-        windows = [_HEAD + _spread(w) + _TAIL for w in places]
-        ordinary, toxic = ([len(x) for x in p.multi_compress_to_buffer(windows, threads=0)] for p in self.packers)
-        saved = np.subtract(ordinary, toxic) / np.array([len(w) for w in places])
-        return saved[[places[w] for w in own]]
-
-    def count(self, text: str | None) -> tuple[int, int]:
-        """Telling windows and all windows of a whole text."""
-        words = _windows(text or "")
-        new = list(set(words).difference(self.seen))
-        if new:
-            if len(self.seen) + len(new) > _WORDS:
-                self.seen.clear()
-            self.telling.update(w for w, s in zip(new, self.savings(new), strict=True) if s >= self.saved)
-            self.seen.update(new)
-        if self.telling.isdisjoint(words):
-            return 0, len(words)
-        return sum(w in self.telling for w in words), len(words)
+            self.known = np.unique(_fours(self.toxic))
+            self.ends = np.zeros(1 << 16, bool)  # sorts most runs out before the search for whole ones
+            self.ends[self.known >> 16] = True
+        most = np.zeros((len(words), 2))
+        coded = [_bytes(w) for w in words]
+        data, ends = b"".join(coded), np.cumsum([len(w) for w in coded])
+        for at in range(0, len(data), _TOGETHER):
+            runs = _fours(data[at:at + _TOGETHER + _SHARED - 1])
+            shared = np.flatnonzero(self.ends[runs >> 16])
+            shared = at + shared[np.isin(runs[shared], self.known)]
+            start = np.unique(shared[:, None] - np.arange(self.window - _SHARED + 1))
+            start = start[start >= 0]
+            word = np.searchsorted(ends, start, side="right")
+            start, word = (x[start + _SHARED <= ends[word]] for x in (start, word))
+            inside = np.frombuffer(data, np.uint8)[start] != ord(" ")
+            windows = [data[a:b] for a, b in zip(start.tolist(), np.minimum(start + self.window, ends[word]).tolist(), strict=True)]
+            places = {w: i for i, w in enumerate(dict.fromkeys(windows))}
+            if places:
+                padded = [_HEAD + _spread(w) + _TAIL for w in places]
+                ordinary, toxic = ([len(x) for x in p.multi_compress_to_buffer(padded, threads=0)] for p in self.packers)
+                saved = np.subtract(ordinary, toxic) / np.array([len(w) for w in places])
+                np.maximum.at(most, (word, inside.astype(int)), saved[[places[w] for w in windows]])
+        return most
+
+    def count(self, texts: list[str | None]) -> np.ndarray:
+        """Telling words and all words of each whole text."""
+        split = [_windows(text or "") for text in texts]
+        new = set().union(*split)
+        if len(self.seen) + len(new) > _WORDS:
+            self.seen.clear()
+            self.telling.clear()
+        new = list(new.difference(self.seen))
+        after, inside = self.savings(new).T
+        self.telling.update(new[i] for i in np.flatnonzero((after >= self.saved) | (inside >= self.inside)))
+        self.seen.update(new)
+        return np.array([(0 if self.telling.isdisjoint(words) else sum(w in self.telling for w in words), len(words)) for words in split])
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of toxicity for rows of (telling windows, all windows)."""
+        """Probability of toxicity for rows of (telling words, all words)."""
         return 1 / (1 + np.exp(-np.clip(_features(counts) @ np.array(self.weights), -30, 30)))
 
 
@@ -185,28 +219,32 @@ def _fit(counts: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.
 def train(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """Train on labelled texts; ``share`` is the part of toxic ones among all documents.
 
-    Two of three texts make dictionaries, on which the third chooses the windows, the threshold and the weights.  With only
+    Two of three texts make dictionaries, on which the third chooses the windows, the thresholds and the weights.  With only
     one label, every text scores that label's share.
     """
     part = np.arange(len(texts)) % 3 < 2
     bags = [[t for t, y, p in zip(texts, toxic, part, strict=True) if p and y == label] for label in (1, 0)]
     if not bags[0] or not bags[1] or len(set(toxic[~part])) < 2:
         share = min(max(share, 1e-6), 1 - 1e-6)
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, WINDOWS[0], float("inf"), (float(np.log(share / (1 - share))), 0.0, 0.0))
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, WINDOWS[0], float("inf"), float("inf"), (float(np.log(share / (1 - share))), 0.0, 0.0))
     rest, own = [_windows(t) for t, p in zip(texts, part, strict=True) if not p], toxic[~part]
-    words = sorted({w for text in rest for w in text})
+    places = {w: i for i, w in enumerate(sorted({w for text in rest for w in text}))}
+    word, sizes = np.array([places[w] for text in rest for w in text]), np.array([len(text) for text in rest])
+    text = np.repeat(np.arange(len(rest)), sizes)
     weight = np.where(own == 1, share / own.mean(), (1 - share) / (1 - own.mean()))
-    best, model = np.inf, None
+    tried = []
     for pair in train_dictionaries(*bags):
         for window in WINDOWS:
-            tried = ToxicityModel(*pair, window)
-            saved = dict(zip(words, tried.savings(words).tolist(), strict=True))
-            savings = [np.array([saved[w] for w in text]) for text in rest]
-            for tried.saved in SAVINGS:
-                weights, loss = _fit(np.array([(int((s >= tried.saved).sum()), len(s)) for s in savings]), own, weight)
-                if loss < best:
-                    best, model = loss, replace(tried, weights=tuple(weights.tolist()))
-    return model
+            model = ToxicityModel(*pair, window)
+            after, within = model.savings(list(places)).T[:, word]
+            for saved in SAVINGS:
+                for inside in SAVINGS[SAVINGS.index(saved):]:
+                    telling = (after >= saved) | (within >= inside)
+                    weights, loss = _fit(np.column_stack([np.bincount(text[telling], minlength=len(rest)), sizes]), own, weight)
+                    tried.append((loss, replace(model, saved=saved, inside=inside, weights=tuple(weights.tolist()))))
+    least = min(loss for loss, _ in tried)
+    # Few training texts may have toxic stems inside words: of models that do about as well, the one that finds most there.
+    return min((x for x in tried if x[0] <= SLACK * least), key=lambda x: (x[1].inside, x[0]))[1]
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -225,7 +263,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         own = replace(shared.value, seen=set(), telling=set())  # a task's words go with it
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            counts = np.array([own.count(t.as_py()) for t in texts]).reshape(-1, 2)
+            counts = np.concatenate([own.count(texts[at:at + _TEXTS].to_pylist()) for at in range(0, len(texts), _TEXTS)] or [np.zeros((0, 2))])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.score(counts), pa.float64())], names=[*batch.schema.names, "toxicity"])
 
     plain = docs.drop("toxicity").withColumn("text", F.col("text").cast("string"))

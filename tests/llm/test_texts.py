@@ -107,6 +107,25 @@ def test_classifiers_score_odd_and_no_rows(spark, texts):
     assert {r.lang_pred for r in language.collect()} <= {"und"}
 
 
+def test_toxic_stems_count_anywhere_in_a_word(spark):
+    chance = random.Random(3)
+    plain = ["".join(chance.choices("abcdefghij", k=chance.randrange(3, 9))) for _ in range(300)]
+    signs = [chr(0x4E00 + n) for n in range(200)]
+    made_up = ["zumprok", "wolxqurt", "\u7000\u7001\u7002\u7003"]  # stand for insults
+
+    def text(*added):
+        words = [*chance.choices(plain, k=20), "".join(chance.choices(signs, k=12)), *added]
+        return " ".join(chance.sample(words, len(words)))
+
+    toxic = np.arange(600) % 3 // 2
+    texts = [text(*chance.choices(made_up, k=2)) if y else text() for y in toxic]
+    order = np.random.default_rng(1).permutation(600)
+    model = toxicity.train([texts[i] for i in order], toxic[order], 0.3)
+    hidden = ["abcdefghijzumprok", "hijabcdef-wolxqurt", "hijabcdef/zumprok", "hijabcdef.wolxqurt", "abcdezumprokabcde", "".join(signs[:20]) + made_up[2] + "".join(signs[20:30])]
+    rows = toxicity.score_toxicity(table(spark, [text(), *(text(w, w) for w in hidden)]), model).orderBy("doc_id").toPandas()
+    assert (rows.toxicity >= toxicity.TOXIC).tolist() == [False] + [True] * len(hidden)
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
