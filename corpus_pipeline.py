@@ -15,8 +15,9 @@ from feedwright.llm import language_id, overlap_join, packing, toxicity
 from feedwright.llm.storage import sent_if_small, stored
 from feedwright.llm.tokens import tokenizer_file
 
-#: A text is kept if some language reaches this mean probability.
-LEAST_LANGUAGE = 0.4
+#: A text is kept if some language reaches this mean probability, or if its positions, in whatever languages, reach
+#: this mean of their highest one: passages in several languages are surely recognised, random characters are not.
+LEAST_LANGUAGE, LEAST_SURE = 0.4, 0.9
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language the network recognises."""
+    """Keep documents written in one or more languages the network recognises."""
     found = language_id.predict_languages(docs, language_id.train_on(docs))
-    known = (F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("lang_score") >= LEAST_LANGUAGE)
+    known = (F.col("lang_pred") != language_id.NO_LANGUAGE) & ((F.col("lang_score") >= LEAST_LANGUAGE) | (F.col("lang_sure") >= LEAST_SURE))
     return found.filter(known).select(docs.columns)
 
 

@@ -104,8 +104,8 @@ class LanguageModel:
         raw = np.exp(raw - raw.max(axis=2, keepdims=True))
         return raw / raw.sum(axis=2, keepdims=True)
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and its mean probability over each whole text; ``und`` and 0 without a letter."""
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """Language, its mean probability over each whole text, and the mean of each position's highest; ``und`` and 0 without a letter."""
         coded = [t.encode("utf-8", "surrogatepass") if t and self.languages and _LETTER.search(t) else b"" for t in texts]
         sizes = np.array([len(c) for c in coded])
         stretches = -(-sizes // STRETCH)
@@ -113,16 +113,18 @@ class LanguageModel:
         ends = np.cumsum(stretches)
         filled = np.full(len(data), STRETCH)
         filled[ends[sizes > 0] - 1] = (sizes - (stretches - 1) * STRETCH)[sizes > 0]
-        sums = np.zeros((len(data) + 1, len(self.languages)))
+        sums = np.zeros((len(data) + 1, len(self.languages) + 1))
         for at in range(0, len(data), TOGETHER):
             part = np.ascontiguousarray(data[at:at + TOGETHER].T)
             there = np.arange(STRETCH)[:, None] < filled[at:at + TOGETHER]
-            sums[at + 1:at + 1 + part.shape[1]] = (self.chances(part) * there[:, :, None]).sum(axis=0)
+            chances = self.chances(part) * there[:, :, None]
+            sums[at + 1:at + 1 + part.shape[1], :-1] = chances.sum(axis=0)
+            sums[at + 1:at + 1 + part.shape[1], -1] = chances.max(axis=2).sum(axis=0)
         sums = np.cumsum(sums, axis=0)
         found = []
         for start, end, size in zip(ends - stretches, ends, sizes, strict=True):
-            mean = (sums[end] - sums[start]) / max(size, 1)
-            found.append((self.languages[mean.argmax()], float(min(1.0, mean.max()))) if size else (NO_LANGUAGE, 0.0))
+            *mean, sure = np.minimum(1.0, (sums[end] - sums[start]) / max(size, 1)).tolist()
+            found.append((self.languages[int(np.argmax(mean))], max(mean), sure) if size else (NO_LANGUAGE, 0.0, 0.0))
         return found
 
 
@@ -170,7 +172,10 @@ def train_on(docs: DataFrame) -> LanguageModel:
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` for each whole text."""
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_sure`` for each whole text.
+
+    ``lang_sure`` tells how surely the positions are recognised, each in whatever language it is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +183,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 found = shared.value.predict(part.column(part.schema.get_field_index("text")).to_pylist())
-                added = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "lang_pred", "lang_score"])
+                added = [pa.array([f[0] for f in found], pa.string()), *(pa.array([f[n] for f in found], pa.float64()) for n in (1, 2))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "lang_pred", "lang_score", "lang_sure"])
 
-    plain = docs.drop("lang_pred", "lang_score").withColumn("text", F.col("text").cast("string"))
-    return plain.mapInArrow(predict, StructType([*plain.schema, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]))
+    plain = docs.drop("lang_pred", "lang_score", "lang_sure").withColumn("text", F.col("text").cast("string"))
+    added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType()), StructField("lang_sure", DoubleType())]
+    return plain.mapInArrow(predict, StructType([*plain.schema, *added]))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

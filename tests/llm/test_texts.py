@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedwright.llm import byte_pairs, language_id, licence_scan, overlap_join, packing, simple8b, token_files, toxicity
 from feedwright.llm.shingles import shingle_set
 from feedwright.llm.storage import new_folder
@@ -126,6 +127,19 @@ def test_toxic_stems_count_anywhere_in_a_word(spark):
     assert (rows.toxicity >= toxicity.TOXIC).tolist() == [False] + [True] * len(hidden)
 
 
+def test_texts_in_equal_parts_of_several_languages_are_kept(spark):
+    chance = random.Random(5)
+    letters = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr", "dd": "stuvwx"}
+
+    def passage(lang):
+        return " ".join("".join(chance.choices(letters[lang], k=5)) for _ in range(60))
+
+    rows = [(n, passage(lang), lang) for n, lang in enumerate([*letters] * 30)]
+    rows += [(1000, " ".join(map(passage, letters)), None), (1001, "12 34 56", None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {r[0] for r in rows} - {1001}
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
