@@ -29,6 +29,10 @@ LEAST_WORDS = 200
 RANGE = 1_000_000
 #: Ids compared at once by a merge.
 BLOCK = 4096
+#: Parts whose sizes a task adds up before it passes them on.
+PARTS = 10_000
+#: What each range answers: how much a filter removes after the filters of a set (bits) that lacks it.
+QUESTIONS = [(own, before) for own in range(5) for before in range(32) if not before >> own & 1]
 
 _CAPITALS, _MARKS = bytes(range(65, 91)), b"#$%&*|"
 #: Bytes that continue a character in UTF-8.
@@ -141,15 +145,25 @@ def removed(ids: np.ndarray, before: list[np.ndarray], marks: list[np.ndarray])
 
 def removal_sizes(postings: DataFrame) -> DataFrame:
     """For each part, filter and set of earlier filters (bits): the documents removed, and the good and toxic ones among them."""
+    def sums(held: dict[str, np.ndarray]) -> pa.RecordBatch:
+        counts = np.concatenate(list(held.values()))
+        columns = {"part": np.repeat(list(held), len(QUESTIONS)), "filter": [FILTERS[own] for own, _ in QUESTIONS] * len(held),
+                   "before": pa.array([before for _, before in QUESTIONS] * len(held), pa.int32()),
+                   **{name: counts[:, n] for n, name in enumerate(["removed", "good_lost", "toxic_lost"])}}
+        return pa.RecordBatch.from_pydict(columns)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 *lists, good, toxic = [np.frombuffer(row[name], "<i4") for name in LISTS]
-                out = [(row["part"], FILTERS[own], before, *removed(lists[own], [lists[i] for i in range(5) if before >> i & 1], [good, toxic]))
-                       for own in range(5) for before in range(32) if not before >> own & 1]
-                names = ["part", "filter", "before", "removed", "good_lost", "toxic_lost"]
-                kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
+                sizes = [removed(lists[own], [lists[i] for i in range(5) if before >> i & 1], [good, toxic]) for own, before in QUESTIONS]
+                held[row["part"]] = held.get(row["part"], 0) + np.array(sizes, np.int64)
+                if len(held) == PARTS:
+                    yield sums(held)
+                    held = {}
+        if held:
+            yield sums(held)
 
     sizes = postings.select("part", *LISTS).mapInArrow(merge, SIZES)
     return sizes.groupBy("part", "filter", "before").agg(*[F.sum(c).alias(c) for c in ("removed", "good_lost", "toxic_lost")])
