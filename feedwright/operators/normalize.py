@@ -26,10 +26,20 @@ def _key(*parts: Column) -> Column:
     return F.concat(*out)
 
 
-def normalize_fixed_width(raw: DataFrame) -> DataFrame:
+def _kept(raw: DataFrame, condition: Column, all_rows: bool) -> DataFrame:
+    """The rows a feed keeps; or all of them, marked, so that only kept ones get a match key."""
+    return raw.withColumn("_kept", condition) if all_rows else raw.filter(condition).withColumn("_kept", F.lit(True))
+
+
+def _with_key(df: DataFrame, key: Column) -> DataFrame:
+    return df.withColumn("match_key", F.when(F.col("_kept"), key)).drop("_kept")
+
+
+def normalize_fixed_width(raw: DataFrame, all_rows: bool = False) -> DataFrame:
     """Fixed-width rows with an effective date, in canonical shape."""
     carrier = F.lit(FIXED_WIDTH.carrier)
-    df = raw.filter(F.col("eff_date").isNotNull()).select(
+    df = _kept(raw, F.col("eff_date").isNotNull(), all_rows).select(
+        "_kept",
         "source_file",
         "line_no",
         carrier.alias("carrier"),
@@ -43,8 +53,8 @@ def normalize_fixed_width(raw: DataFrame) -> DataFrame:
         rules.coverage_fixed_width(F.col("product")).alias("coverage"),
         "line",
     )
-    return df.withColumn(
-        "match_key",
+    return _with_key(
+        df,
         _key(
             F.col("last_name"), key_date(F.col("birth_date")), zip_digits(F.col("zip")),
             carrier, key_date(F.col("eff_date")), F.col("coverage"),
@@ -52,9 +62,10 @@ def normalize_fixed_width(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_headerless(raw: DataFrame) -> DataFrame:
+def normalize_headerless(raw: DataFrame, all_rows: bool = False) -> DataFrame:
     carrier = F.lit(HEADERLESS.carrier)
-    df = raw.select(
+    df = _kept(raw, F.lit(True), all_rows).select(
+        "_kept",
         "source_file",
         "line_no",
         carrier.alias("carrier"),
@@ -69,8 +80,8 @@ def normalize_headerless(raw: DataFrame) -> DataFrame:
         "zip",
         "line",
     )
-    return df.withColumn(
-        "match_key",
+    return _with_key(
+        df,
         _key(
             F.col("last_name"), key_date(F.col("birth_date")), zip_digits(F.col("zip")),
             carrier, key_date(F.col("eff_date")), F.col("coverage"),
@@ -78,15 +89,19 @@ def normalize_headerless(raw: DataFrame) -> DataFrame:
     )
 
 
+def _is_reconciled_product() -> Column:
+    return ~F.col("product").eqNullSafe(F.lit(rules.EXCLUDED_PRODUCT))
+
+
 def drop_excluded_products(raw: DataFrame) -> DataFrame:
     """Delimited rows whose product is not the excluded one (null passes)."""
-    return raw.filter(~F.col("product").eqNullSafe(F.lit(rules.EXCLUDED_PRODUCT)))
+    return raw.filter(_is_reconciled_product())
 
 
-def normalize_delimited(raw: DataFrame) -> DataFrame:
+def normalize_delimited(raw: DataFrame, all_rows: bool = False) -> DataFrame:
     carrier = F.lit(DELIMITED.carrier)
-    kept = drop_excluded_products(raw).filter(F.col("dob").isNotNull())
-    df = kept.select(
+    df = _kept(raw, _is_reconciled_product() & F.col("dob").isNotNull(), all_rows).select(
+        "_kept",
         "source_file",
         "line_no",
         carrier.alias("carrier"),
@@ -100,8 +115,8 @@ def normalize_delimited(raw: DataFrame) -> DataFrame:
         "zip",
         "line",
     )
-    return df.withColumn(
-        "match_key",
+    return _with_key(
+        df,
         _key(
             F.col("last_name"), key_date(F.col("birth_date")), zip_digits(F.col("zip")),
             carrier, key_date(F.col("eff_date")), F.col("coverage"),
@@ -120,13 +135,12 @@ def incomplete_flags(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("missing", missing).withColumn("incomplete", F.size("missing") > 0)
 
 
-def normalize_xml(resolved: DataFrame) -> DataFrame:
+def normalize_xml(resolved: DataFrame, all_rows: bool = False) -> DataFrame:
     """Complete XML policies with their insured person, in canonical shape."""
     carrier = F.lit(XML.carrier)
-    complete = resolved.filter(
-        F.col("last_name").isNotNull() & F.col("birth_date").isNotNull() & F.col("eff_date").isNotNull()
-    )
-    df = complete.select(
+    complete = F.col("last_name").isNotNull() & F.col("birth_date").isNotNull() & F.col("eff_date").isNotNull()
+    df = _kept(resolved, complete, all_rows).select(
+        "_kept",
         "source_file",
         "element_no",
         carrier.alias("carrier"),
@@ -144,7 +158,7 @@ def normalize_xml(resolved: DataFrame) -> DataFrame:
         carrier, key_date(F.col("eff_date"), "-"),
     )
     key = F.when(F.col("coverage").isNotNull(), F.concat(base, F.lit("_"), F.col("coverage"))).otherwise(base)
-    return df.withColumn("match_key", key).drop("jurisdiction")
+    return _with_key(df, key).drop("jurisdiction")
 
 
 CANONICAL = [

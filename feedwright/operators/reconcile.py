@@ -77,8 +77,16 @@ def shared_numbers(counts: DataFrame) -> DataFrame:
     return counts.filter(F.col("n") > 1).select("number")
 
 
-def unique_numbers(counts: DataFrame) -> DataFrame:
-    return counts.filter(F.col("n") == 1).select("number")
+def reachable_policies(master: DataFrame, numbers: DataFrame, keys: DataFrame) -> DataFrame:
+    """The policies that some tier could pair with a feed of these ``number`` and ``match_key`` values.
+
+    Matching against them gives the same pairs as against the whole master.  Placeholder numbers are left
+    out of ``numbers``, as they only match by key.
+    """
+    by_number = numbers.filter(is_real_number(F.col("number"))).select("number", F.lit(True).alias("_by_number")).distinct()
+    by_key = keys.filter(F.col("match_key").isNotNull()).select("match_key", F.lit(True).alias("_by_key")).distinct()
+    found = master.join(by_number, "number", "left").join(by_key, "match_key", "left")
+    return found.filter(F.col("_by_number") | F.col("_by_key")).select(master.columns)
 
 
 def _scope_side(scope: DataFrame) -> DataFrame:
@@ -112,8 +120,8 @@ def match_exact_number(profile: FeedProfile, feed: DataFrame, scope: DataFrame,
     """Number tier: feed rows and in-scope policies with the same real number."""
     side = _scope_side(scope).filter(is_real_number(F.col("master_number")))
     if profile.guard_shared_numbers:
-        side = side.join(unique_numbers(counts).withColumnRenamed("number", "master_number"), "master_number",
-                         "left_semi")
+        side = side.join(shared_numbers(counts).withColumnRenamed("number", "master_number"), "master_number",
+                         "left_anti")
     rows = feed.filter(is_real_number(F.col("number")))
     return _pairs(rows, side, F.col("f.number") == F.col("m.master_number"), "number")
 
@@ -278,7 +286,8 @@ def reconcile(profile: FeedProfile, feed: DataFrame, scope: DataFrame, counts: D
 
     ``feed`` holds canonical rows (see ``operators.normalize.canonical``),
     ``scope`` the profile's master policies with placeholder numbers
-    normalized, ``counts`` the policies per number over the whole master.
+    normalized, ``counts`` the policies per number over the whole master
+    (numbers of a single policy may be missing).
     ``incomplete`` (XML) holds emitted matches of incomplete policies.
     ``keep``, when given, stores the pairs of all tiers once (for example
     by writing them), so that every later step reads them instead of

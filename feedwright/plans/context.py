@@ -104,15 +104,16 @@ class FeedTables:
     def xml_flagged(self) -> DataFrame:
         return self.xml_flagged_of(None)
 
-    def normalized(self, profile: str, files: list[str] | None = None) -> DataFrame:
+    def normalized(self, profile: str, files: list[str] | None = None, all_rows: bool = False) -> DataFrame:
+        """The profile's canonical feed; ``all_rows`` adds the reader rows it leaves out, without a match key."""
         if profile == "headerless":
-            return N.normalize_headerless(self.raw(profile, files))
+            return N.normalize_headerless(self.raw(profile, files), all_rows)
         if profile == "delimited":
-            return N.normalize_delimited(self.raw(profile, files))
+            return N.normalize_delimited(self.raw(profile, files), all_rows)
         if profile == "fixed_width":
-            return N.normalize_fixed_width(self.raw(profile, files))
+            return N.normalize_fixed_width(self.raw(profile, files), all_rows)
         if profile == "xml":
-            return N.normalize_xml(self.xml_resolved_of(files))
+            return N.normalize_xml(self.xml_resolved_of(files), all_rows)
         raise ValueError(profile)
 
     def canonical(self, profile: str, files: list[str] | None = None) -> DataFrame:
@@ -142,9 +143,9 @@ class FeedTables:
         return self._memo[key]
 
     def batch(self, profile: str, files: list[str] | None = None) -> DataFrame:
-        """Canonical rows of the given files, by default each agency's newest file."""
+        """Canonical rows of the given files, by default each agency's newest file, without their raw lines."""
         files = self.newest_files(profile) if files is None else files
-        return self.canonical(profile, files)
+        return self.canonical(profile, files).drop("line")
 
     # -- master ----------------------------------------------------------
     def scope(self, profile: FeedProfile, master: DataFrame | None = None) -> DataFrame:
@@ -168,10 +169,11 @@ class FeedTables:
         return out
 
     def _shared_counts(self, master: DataFrame | None) -> DataFrame:
-        """Per-number counts of ``master``, computed once per master for all profiles."""
+        """Policies per shared number of ``master``: a small table, counted once per master for all profiles."""
         key = ("counts", id(master))
         if key not in self._memo:
-            self._memo[key] = (self.counts(master), master)
+            shared = self.counts(master).filter("n > 1")
+            self._memo[key] = (reuse(shared) if self.materialize else shared, master)
         return self._memo[key][0]
 
     def reconcile(self, profile: str, master: DataFrame | None = None, files: list[str] | None = None,

@@ -236,14 +236,14 @@ def map_coverage_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _reader_rows(ft: FeedTables, profile: str) -> tuple[DataFrame, str]:
+def _reader_rows(ft: FeedTables, profile: str, files: list[str] | None = None) -> tuple[DataFrame, str]:
     if profile == "xml":
-        return ft.raw("xml"), "element_no"
-    return ft.raw(profile).drop("line"), "line_no"
+        return ft.raw("xml", files), "element_no"
+    return ft.raw(profile, files).drop("line"), "line_no"
 
 
-def source_row_json_frame(ft: FeedTables, profile: str) -> DataFrame:
-    df, row_col = _reader_rows(ft, profile)
+def source_row_json_frame(ft: FeedTables, profile: str, files: list[str] | None = None) -> DataFrame:
+    df, row_col = _reader_rows(ft, profile, files)
     fields = [c for c in df.columns if c not in ("source_file", row_col)]
     return df.select(
         F.lit(profile).alias("profile"),

@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
-from ..config import materialize, run_dir, state_dir
-from ..operators.patches import apply_patches, build_patches, changed_by, guard_pending
+from ..config import materialize, reuse, run_dir, state_dir
+from ..operators.patches import apply_patches, build_patches, guard_pending, overlay
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources.master import MASTER_COLUMNS
 from ..sources.sinks import Ledger, stage_partition, write_snapshot
 from .context import FeedTables
 from .feeds import normalized_feed
 from .reconciliation import _union, current_master, report_rows, write_report
-
-MAX_ROUNDS = 10
+from .working import WorkingPart
 
 
 def all_results(ft: FeedTables, master: DataFrame | None = None) -> DataFrame:
@@ -52,45 +51,36 @@ def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-pending changes that remain after the patches were applied, with source detail."""
     ft = FeedTables(spark, data_dir)
     root = run_dir(spark, "exceptions")
-    ledger = Ledger(spark, f"{root}/_ledger")
-    patches = build_patches(all_results(ft), AS_OF)
-    snapshot = write_snapshot(apply_patches(ft.policies.select(*MASTER_COLUMNS), patches), f"{root}/master",
-                              ledger)
-    report = _union([report_rows(ft, p, snapshot) for p in PROFILE_ORDER])
-    report = materialize(report, "report")
+    reports = []
+    for p in PROFILE_ORDER:
+        part = working_part(ft, p, ft.policies.select(*MASTER_COLUMNS), root)
+        part.apply(reuse(part.reconcile().result))
+        reports.append(report_rows(ft, part.reconcile().result, part.feed, p))
+    report = materialize(_union(reports), "report")
     write_report(report, f"{root}/report")
     return report
 
 
-def converge(ft: FeedTables, profile: str, master: DataFrame, folder: str,
-             max_rounds: int = MAX_ROUNDS) -> tuple[int, int, DataFrame]:
-    """Reconcile and apply until a round changes nothing; returns (rounds, remaining, snapshot).
-
-    Each round's snapshot is written and read back, so the plan does not
-    grow with the number of rounds.
-    """
-    ledger = Ledger(ft.spark, f"{folder}/_ledger")
-    current = master
-    rounds = 0
-    remaining = 0
-    for rounds in range(1, max_rounds + 1):
-        result = materialize(ft.reconcile(profile, master=current).result, "round")
-        remaining = result.count()
-        patches = build_patches(result, AS_OF)
-        unchanged = changed_by(current, patches).isEmpty()
-        if unchanged:
-            break
-        current = write_snapshot(apply_patches(current, patches), folder, ledger)
-    return rounds, remaining, current
+def working_part(ft: FeedTables, profile: str, master: DataFrame, folder: str) -> WorkingPart:
+    """The policies that the newest files of a profile can change."""
+    return WorkingPart(ft, profile, master, ft.newest_files(profile), reuse(ft.batch(profile)), folder)
 
 
 def converge_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile: how many rounds its newest files take until nothing changes, and what remains then.
+
+    The profiles start from the same master, and each one's final snapshot is written.
+    """
     ft = FeedTables(spark, data_dir)
     root = run_dir(spark, "converge")
+    master = ft.policies.select(*MASTER_COLUMNS)
     rows = []
     for p in PROFILE_ORDER:
-        rounds, remaining, _ = converge(ft, p, ft.policies.select(*MASTER_COLUMNS), f"{root}/{p}")
-        rows.append((p, rounds, remaining))
+        part = working_part(ft, p, master, root)
+        rounds, _, result = part.converge()
+        changes = part.changes()
+        write_snapshot(master if changes is None else overlay(master, changes), f"{root}/{p}", Ledger(spark, f"{root}/{p}/_ledger"))
+        rows.append((p, rounds, result.count()))
     return spark.createDataFrame(rows, "profile string, rounds int, remaining bigint")
 
 

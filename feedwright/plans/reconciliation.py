@@ -8,6 +8,7 @@ their side outputs run over the batch of each agency's newest file.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from ..config import reuse, state_dir
 from ..functions import rules
 from ..functions.text import normalize_placeholder
 from ..operators import reconcile as R
-from ..operators.patches import apply_patches, build_patches
+from ..operators.incomplete import incomplete_rows
+from ..operators.patches import overlay
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import master as MS
-from ..sources.sinks import Ledger, write_snapshot
+from ..sources.sinks import Ledger
 from .context import FeedTables
+from .working import WorkingPart
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -228,18 +231,17 @@ def current_master(ft: FeedTables, ledger: Ledger) -> DataFrame:
     return (ft.spark.read.parquet(path) if path else ft.policies).select(*MS.MASTER_COLUMNS)
 
 
-def report_rows(ft: FeedTables, profile: str, master: DataFrame, batch: DataFrame | None = None) -> DataFrame:
-    """Changes other than pending ones that a run against the patched ``master`` still finds, with their feed row."""
-    rec = ft.reconcile(profile, master=master, feed=batch)
-    rows = rec.result.filter(~F.col("status").eqNullSafe(F.lit(rules.PENDING))).select(
+def report_rows(ft: FeedTables, result: DataFrame, batch: DataFrame, profile: str) -> DataFrame:
+    """The changes other than pending ones in ``result``, a reconciliation after the update, with their feed row."""
+    rows = result.filter(~F.col("status").eqNullSafe(F.lit(rules.PENDING))).select(
         "profile", "id", "number", "status"
     )
     if profile == "fixed_width":
         return rows.select("*", F.lit(None).cast("string").alias("source_file"),
                            F.lit(None).cast("bigint").alias("row_no"))
-    feed = (ft.batch(profile) if batch is None else batch).select("source_file", "row_no", F.col("number").alias("feed_number"))
+    feed = batch.select("source_file", "row_no", F.col("number").alias("feed_number"))
     if profile == "xml":
-        inc = ft.incomplete_matches().select("source_file", "row_no", F.col("number").alias("feed_number"))
+        inc = incomplete_rows(ft.xml_flagged_of(ft.newest_files("xml"))).select("source_file", "row_no", F.col("number").alias("feed_number"))
         feed = feed.unionByName(inc)
         direct = feed.withColumn("number", F.col("feed_number"))
         prefixed = feed.filter(F.col("feed_number").startswith(rules.XML_RX_PREFIX)).withColumn(
@@ -266,25 +268,41 @@ def write_report(report: DataFrame, path: str) -> None:
 def run_reconciliation(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     """Reconcile a profile's newest files with the master and record the outcome; returns the changes.
 
-    Written next to each other: the next master snapshot, the report of what still differs from it,
-    the conflicting and rejected feed rows (XML files have no such outputs), and the ledger, which lists
-    the snapshot and the processed files.
+    Written to the run's own folder: the next master snapshot, the report of what still differs from it, and
+    the conflicting and rejected feed rows (XML files have no such outputs).  One entry in the ledger then
+    makes them valid together, so a stopped run leaves nothing behind; files that an earlier run recorded are
+    not recorded again, nor are their conflicts and rejected rows.
     """
     ft = FeedTables(spark, data_dir)
     root = state_dir(spark, f"reconcile-{profile}")
     ledger = Ledger(spark, f"{root}/_ledger")
+    folder = f"{root}/run-{uuid.uuid4().hex[:12]}"
     master, batch = current_master(ft, ledger), reuse(ft.batch(profile))
-    rec = ft.reconcile(profile, master=master, feed=batch)
-    result = reuse(rec.result)
-    snapshot = write_snapshot(apply_patches(master, build_patches(result, AS_OF)), root, ledger)
-    write_report(reuse(report_rows(ft, profile, snapshot, batch)), f"{root}/report")
-    if profile != "xml":
-        rec.conflicts.write.mode("append").parquet(f"{root}/conflicts")
-        rejected_rows(profile, batch).write.mode("append").parquet(f"{root}/rejected")
-    ledger.record_many([("file", name, profile, 0) for name in ft.newest_files(profile)])
+    files = ft.newest_files(profile)
+    part = WorkingPart(ft, profile, master, files, batch, folder)
+    found = part.reconcile()
+    result = reuse(found.result)
+    part.apply(result)
+    changes = part.changes()
+    (master if changes is None else overlay(master, changes)).write.parquet(f"{folder}/master")
+    write_report(reuse(report_rows(ft, part.reconcile().result, batch, profile)), f"{folder}/report")
+    version = ledger.next_version("snapshot")
+    entries = [("snapshot", f"v{version:05d}", f"{folder}/master", version)]
+    new = ledger.missing("file", files)
+    if new and profile != "xml":
+        found.conflicts.write.parquet(f"{folder}/conflicts")
+        rejected_rows(profile, batch).write.parquet(f"{folder}/rejected")
+        entries += [(kind, f"v{version:05d}", f"{folder}/{kind}", version) for kind in ("conflicts", "rejected")]
+    ledger.record_many(entries + [("file", name, profile, version) for name in new])
     return result.select(*RESULT_COLUMNS)
 
 
+def reconcile_all_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of all four profiles, each found against the policies as given."""
+    ft = FeedTables(spark, data_dir)
+    return _union([ft.reconcile(p).result for p in PROFILE_ORDER]).select("profile", *RESULT_COLUMNS)
+
+
 def reconcile_headerless_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reconciliation(spark, data_dir, "headerless")
 

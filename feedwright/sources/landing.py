@@ -2,9 +2,9 @@
 
 Landed files arrive as tables of physical lines (``feed_lines``: file name,
 line number, text, landing time) and of top-level XML elements
-(``policy_xml``).  Each reader selects its layout's files by name, drops
-exact copies of a physical line and parses every line with a declared,
-all-string layout, so that leading zeros, case and malformed values reach
+(``policy_xml``).  Each reader selects its layout's files by name, parses
+every line with a declared, all-string layout and drops exact copies of a
+line, so that leading zeros, case and malformed values reach
 the later steps untouched.  Parsing stays inside Spark's own CSV and XML
 expression parsers (``from_csv``, ``from_xml``); no Python runs per row.
 """
@@ -106,6 +106,7 @@ POLICY_SCHEMA = T.StructType(
             ),
         )
     ]
+    + [T.StructField("_corrupt_record", _STRING)]
 )
 PARTY_SCHEMA = T.StructType(
     [
@@ -117,14 +118,12 @@ PARTY_SCHEMA = T.StructType(
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 
-def distinct_lines(feed_lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): exact copies of a physical line count once."""
-    return feed_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+def once_each(rows: DataFrame, row_no: str) -> DataFrame:
+    """One row per line or element of a file: exact copies count once.
 
-
-def distinct_elements(policy_xml: DataFrame) -> DataFrame:
-    """One row per (file_name, element_no)."""
-    return policy_xml.select("file_name", "element_no", "fragment").dropDuplicates(["file_name", "element_no"])
+    Readers call this after parsing, so that only the columns in use are exchanged, never the raw text.
+    """
+    return rows.dropDuplicates(["source_file", row_no])
 
 
 def _under(path: Column, folder: str) -> Column:
@@ -155,17 +154,17 @@ def read_fixed_width(feed_lines: DataFrame) -> DataFrame:
     Positions past the end of a short line are empty; every field loses
     surrounding spaces and tabs and an empty field is null.
     """
-    lines = distinct_lines(feed_lines.filter(is_fixed_width_file(F.col("file_name"))))
+    lines = feed_lines.filter(is_fixed_width_file(F.col("file_name")))
     fields = [
         strip_blanks(F.substring("line", start + 1, end - start + 1)).alias(name)
         for name, start, end in FIXED_WIDTH_LAYOUT
     ]
-    return lines.select(F.col("file_name").alias("source_file"), "line_no", *fields, "line")
+    return once_each(lines.select(F.col("file_name").alias("source_file"), "line_no", *fields, "line"), "line_no")
 
 
 def read_headerless(feed_lines: DataFrame) -> DataFrame:
     """Headerless enrollment lines split into the 39 positional columns, as text."""
-    lines = distinct_lines(feed_lines.filter(is_headerless_file(F.col("file_name"))))
+    lines = feed_lines.filter(is_headerless_file(F.col("file_name")))
     parsed = lines.select(
         F.col("file_name").alias("source_file"),
         "line_no",
@@ -173,7 +172,7 @@ def read_headerless(feed_lines: DataFrame) -> DataFrame:
         "line",
     )
     cols = [empty_to_null(F.col(f"f.c{i}")).alias(snake(n)) for i, n in enumerate(HEADERLESS_COLUMNS)]
-    return parsed.select("source_file", "line_no", *cols, "line")
+    return once_each(parsed.select("source_file", "line_no", *cols, "line"), "line_no")
 
 
 def read_delimited(feed_lines: DataFrame) -> DataFrame:
@@ -185,15 +184,15 @@ def read_delimited(feed_lines: DataFrame) -> DataFrame:
     adaptive execution broadcasts it after measuring it; a file holding
     most of the rows is split by the skew-join handling.
     """
-    lines = distinct_lines(feed_lines.filter(is_delimited_file(F.col("file_name"))))
+    lines = feed_lines.filter(is_delimited_file(F.col("file_name")))
     # As many fields as the widest header can have; quoted commas only make this larger.
-    commas = feed_lines.filter(is_delimited_file(F.col("file_name")) & (F.col("line_no") == 1)).agg(
+    commas = lines.filter(F.col("line_no") == 1).agg(
         F.max(F.size(F.split("line", ",")))).first()[0]
     width = [f"c{i}" for i in range(commas or 1)]
     headers = lines.filter(F.col("line_no") == 1).select(
         F.col("file_name").alias("source_file"),
         F.transform(as_array_col(_csv_fields(F.col("line"), width), width), F.lower).alias("header"),
-    )
+    ).dropDuplicates(["source_file"])
     data = lines.filter(F.col("line_no") > 1).select(
         F.col("file_name").alias("source_file"),
         "line_no",
@@ -205,7 +204,7 @@ def read_delimited(feed_lines: DataFrame) -> DataFrame:
     for name in DELIMITED_COLUMNS:
         pos = F.array_position(F.col("header"), name.lower())
         cols.append(empty_to_null(F.get(F.col("fields"), (pos - 1).cast("int"))).alias(snake(name)))
-    return joined.select("source_file", "line_no", *cols, "line")
+    return once_each(joined.select("source_file", "line_no", *cols, "line"), "line_no")
 
 
 def as_array_col(struct: Column, names: list[str]) -> Column:
@@ -217,9 +216,14 @@ def _xml_text(c: Column) -> Column:
 
 
 def _xml_at_any_depth(direct: Column, tag: str) -> Column:
-    """The direct child's text; where there is none but the tag occurs, that of the first element so named."""
-    deeper = F.when(F.col("fragment").contains(f"<{tag}"), F.xpath_string("fragment", F.lit(f"//{tag}")))
-    return F.coalesce(_xml_text(direct), _xml_text(deeper))
+    """The direct child's text; where there is none but the tag occurs, that of the first element so named.
+
+    A fragment that is not well-formed has no values.
+    """
+    element = F.regexp_extract("fragment", rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>", 0)
+    deeper = F.from_xml(F.concat(F.lit("<_>"), element, F.lit("</_>")), f"{tag} string", XML_OPTIONS).getField(tag)
+    searched = F.when(F.col("p._corrupt_record").isNull() & F.col("fragment").contains(f"<{tag}"), deeper)
+    return F.coalesce(_xml_text(direct), _xml_text(searched))
 
 
 def is_policy_fragment(fragment: Column) -> Column:
@@ -232,7 +236,7 @@ def is_party_fragment(fragment: Column) -> Column:
 
 def read_xml_policies(policy_xml: DataFrame) -> DataFrame:
     """One row per Policy element with its fields and first participant's party id."""
-    rows = distinct_elements(policy_xml).filter(is_policy_fragment(F.col("fragment")))
+    rows = policy_xml.filter(is_policy_fragment(F.col("fragment")))
     parsed = rows.select(
         F.col("file_name").alias("source_file"),
         "element_no",
@@ -242,28 +246,28 @@ def read_xml_policies(policy_xml: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<_PartyID:string>>")
     participants = F.flatten(F.transform("p.Life.Coverage", lambda c: F.coalesce(c.getField("LifeParticipant"), none)))
     participant = F.get(participants, 0)
-    return parsed.select(
+    return once_each(parsed.select(
         "source_file",
         "element_no",
         *[_xml_at_any_depth(F.col(f"p.{tag}"), tag).alias(name) for tag, name in POLICY_FIELDS],
         _xml_text(participant.getField("_PartyID")).alias("party_id"),
-    )
+    ), "element_no")
 
 
 def read_xml_parties(policy_xml: DataFrame) -> DataFrame:
     """One row per Party element: its id and optional person fields."""
-    rows = distinct_elements(policy_xml).filter(is_party_fragment(F.col("fragment")))
+    rows = policy_xml.filter(is_party_fragment(F.col("fragment")))
     parsed = rows.select(
         F.col("file_name").alias("source_file"),
         "element_no",
         F.from_xml("fragment", PARTY_SCHEMA, XML_OPTIONS).alias("q"),
     )
-    return parsed.select(
+    return once_each(parsed.select(
         "source_file",
         "element_no",
         _xml_text(F.col("q._id")).alias("party_id"),
         *[_xml_text(F.col(f"q.Person.{tag}")).alias(name) for tag, name in PERSON_FIELDS],
-    )
+    ), "element_no")
 
 
 def resolve_policy_party(policies: DataFrame, parties: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_date
 from ..functions.text import file_base_name
 from .landing import is_headerless_file
 
@@ -73,6 +74,13 @@ def list_feed_names(feed_lines: DataFrame, policy_xml: DataFrame) -> DataFrame:
     )
 
 
+def file_date(profile: str, path: Column) -> Column:
+    """The date in a file's name, its last run of eight digits; null if there is no valid one."""
+    digits = F.element_at(F.concat(F.array(F.lit("")), F.regexp_extract_all(
+        file_base_name(path), F.lit(r"(?<![0-9])[0-9]{8}(?![0-9])"), 0)), -1)
+    return parse_date(digits, "MMddyyyy" if profile == "delimited" else "yyyyMMdd")
+
+
 def sort_key(profile: Column, path: Column) -> Column:
     """The file name, with a delimited file's MMddyyyy token rewritten as yyyyMMdd in place."""
     name = file_base_name(path)

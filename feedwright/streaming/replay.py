@@ -4,30 +4,35 @@ The landing tables are read as a file stream; each micro-batch names the
 files that landed.  Files pending after their agency's checkpoint are
 applied one at a time — per profile, by agency and name order — because
 each file must see the master as the previous file left it (a backfilled
-number or a new status changes how the next file matches).  For every
-file the job reconciles it against the current snapshot of the profile's
-part of the master, applies the patches, writes that part as a new
-snapshot and then records the file in the ledger.  A file already in the
-ledger is skipped, so a restarted or repeated run never applies it twice;
-late files (landed after the checkpoint passed their name) are listed in
-the ledger but not applied.
+number or a new status changes how the next file matches).
+
+The master is never rewritten.  It is the given table plus one small table
+of changed policies for each applied file, merged when it is read.  One
+entry in the ledger records a file together with its changes, so a file
+whose job was stopped has no effect and is applied by the next run, and one
+in the ledger is never applied again.  Late files (landed after the
+checkpoint passed their name) are listed but not applied.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..config import folder_names, read_table_stream, reuse, state_dir
-from ..operators.patches import apply_patches, build_patches
-from ..profiles import PROFILE_ORDER, PROFILES
+from ..operators.patches import build_patches, overlay
+from ..plans.context import FeedTables
+from ..plans.working import WorkingPart
+from ..profiles import PROFILE_ORDER
 from ..sources import manifest as M
-from ..sources.master import MASTER_COLUMNS, companies_of, count_master_numbers
+from ..sources.master import MASTER_COLUMNS
 from ..sources.sinks import Ledger
-from ..plans.context import FeedTables
+
+APPLIED = ("position long, profile string, agency string, file_name string, patches long, snapshot_version long, "
+           "attempt string, recorded_at timestamp_ntz")
 
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +42,7 @@ def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class BacklogReplay:
-    """Applies pending files to a versioned master kept under ``root``.
-
-    The ledger is read once when the job starts and then only appended to,
-    so each file costs one reconcile-and-write job plus one ledger row.
-    """
+    """Applies pending files to a master kept as the given table and the changes under ``root``."""
 
     def __init__(self, ft: FeedTables, root: str, as_of=AS_OF):
         self.ft = ft
@@ -49,60 +50,33 @@ class BacklogReplay:
         self.root = root
         self.as_of = as_of
         self.ledger = Ledger(self.spark, f"{root}/_ledger")
-        entries = self.ledger.entries().collect()
-        self.applied = {r["name"] for r in entries if r["kind"] == "file"}
-        self.late = {r["name"] for r in entries if r["kind"] == "late"}
-        self.parts: dict[str, tuple[int, str]] = {}
-        for r in entries:
-            if r["kind"].startswith("part:"):
-                name = r["kind"][5:]
-                if name not in self.parts or r["version"] > self.parts[name][0]:
-                    self.parts[name] = (r["version"], r["path"])
-
-    # -- master parts ------------------------------------------------------
-    def _write_part(self, name: str, df: DataFrame, also: list[tuple[str, str, str, int]] = ()) -> None:
-        """Write the next version of one part; ``also`` ledger entries are recorded with it."""
-        version = self.parts[name][0] + 1 if name in self.parts else 0
-        path = f"{self.root}/parts/{name}/v{version:05d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        self.ledger.record_many([(f"part:{name}", f"v{version:05d}", path, version), *also])
-        self.parts[name] = (version, path)
-
-    def _ensure_parts(self) -> None:
-        """Split the master once, in one write, into each profile's part and the rest."""
-        if "rest" in self.parts:
-            return
-        owners = None
-        for p in PROFILE_ORDER:
-            companies = companies_of(self.ft.carriers, PROFILES[p].parent_name).withColumn("part", F.lit(p))
-            owners = companies if owners is None else owners.unionByName(companies)
-        # A company belongs to the first profile listing it.
-        rank = F.array_position(F.array(*[F.lit(p) for p in PROFILE_ORDER]), F.col("part"))
-        owners = owners.groupBy("carrier_id").agg(F.min_by("part", rank).alias("part"))
-        master = self.ft.policies.select(*MASTER_COLUMNS)
-        tagged = master.join(owners, "carrier_id", "left").withColumn("part", F.coalesce("part", F.lit("rest")))
-        path = f"{self.root}/parts/initial-{uuid.uuid4().hex[:12]}"
-        tagged.write.partitionBy("part").parquet(path)
-        entries = [(f"part:{name}", "v00000", f"{path}/part={name}", 0) for name in ["rest"] + PROFILE_ORDER]
-        self.ledger.record_many(entries)
-        for name in ["rest"] + PROFILE_ORDER:
-            self.parts[name] = (0, f"{path}/part={name}")
-
-    def part(self, name: str) -> DataFrame:
-        path = self.parts[name][1]
-        if not folder_names(self.spark, path):
-            # A part with no policies leaves no folder behind.
-            return self.ft.policies.select(*MASTER_COLUMNS).limit(0)
-        return self.spark.read.parquet(path).select(*MASTER_COLUMNS)
+
+    # -- applied files and their changes ----------------------------------------
+    def entries(self) -> DataFrame:
+        """One row per applied file, in the order of ``position``."""
+        if not folder_names(self.spark, f"{self.root}/_applied"):
+            return self.spark.createDataFrame([], APPLIED)
+        return self.spark.read.schema(APPLIED).parquet(f"{self.root}/_applied")
+
+    @property
+    def applied(self) -> set[str]:
+        return {r[0] for r in self.entries().select("file_name").collect()}
 
     def snapshot(self) -> DataFrame:
-        self._ensure_parts()
-        out = self.part("rest")
-        for p in PROFILE_ORDER:
-            out = out.unionByName(self.part(p))
-        return out
+        """The master with the changes of every recorded file."""
+        master = self.ft.policies.select(*MASTER_COLUMNS)
+        if not folder_names(self.spark, f"{self.root}/changes"):
+            return master
+        schema = master.withColumns({"version": F.lit(0), "attempt": F.lit("")}).schema
+        changes = self.spark.read.schema(schema).parquet(f"{self.root}/changes/*")
+        return overlay(master, changes.join(self.entries().select("attempt"), "attempt", "left_semi"))
 
     # -- files ---------------------------------------------------------------
+    def checkpoints(self) -> DataFrame:
+        """The checkpoint this job advanced for each agency: its newest applied file."""
+        return self.entries().groupBy("agency", "profile").agg(
+            F.max_by("file_name", "position").alias("file_name"), F.max("recorded_at").alias("recorded_at"))
+
     def current_checkpoints(self) -> DataFrame:
         """The checkpoints table, with the agencies that this job moved on at their newest applied file.
 
@@ -110,80 +84,50 @@ class BacklogReplay:
         precedes it by name is late.
         """
         table = self.ft.table("checkpoints").select("agency", "profile", "file_name", "recorded_at")
-        if not self.applied:
-            return table
         landed = self.ft.ranked.select("file_name", "received_at")
         before = table.groupBy("agency").agg(F.max("recorded_at").alias("before"))
         moved = self.checkpoints().drop("recorded_at").join(landed, "file_name").join(before, "agency", "left")
-        moved = moved.select("agency", "profile", "file_name", F.greatest("received_at", "before").alias("recorded_at"))
+        moved = reuse(moved.select("agency", "profile", "file_name", F.greatest("received_at", "before").alias("recorded_at")))
         return table.join(moved, "agency", "left_anti").unionByName(moved)
 
-    def pending(self, landed: DataFrame, checkpoints: DataFrame) -> list[tuple[str, str, str]]:
-        """(profile, agency, file) pending among ``landed`` files and not yet applied, in order."""
-        ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
-        pending = M.pending_feed_files(ranked, checkpoints)
-        rank = F.array_position(F.array(*[F.lit(p) for p in PROFILE_ORDER]), F.col("profile"))
-        rows = pending.select("profile", "agency", "file_name", "apply_order", rank.alias("r")).orderBy(
-            "r", "agency", "apply_order").collect()
-        return [(r["profile"], r["agency"], r["file_name"]) for r in rows if r["file_name"] not in self.applied]
-
-    def record_late(self, landed: DataFrame, checkpoints: DataFrame) -> None:
-        ranked = self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi")
-        late = M.late_feed_files(ranked, checkpoints).select("file_name").collect()
-        for row in late:
-            if row[0] not in self.late and row[0] not in self.applied:
-                self.ledger.record("late", row[0], "", 0)
-                self.late.add(row[0])
-
-    def apply_profile(self, profile: str, files: list[str], agencies: dict[str, str] | None = None) -> None:
-        """Apply ``files`` of one profile in order, each against the previous file's result.
-
-        Each file is recorded in the ledger together with its snapshot and,
-        when its agency is known, as that agency's new checkpoint.
-        """
-        if not files:
+    def record_late(self, ranked: DataFrame, checkpoints: DataFrame) -> None:
+        """List the late files that are neither applied nor listed yet."""
+        known = self.ledger.names("late").select(F.col("name").alias("file_name")).unionByName(self.entries().select("file_name"))
+        late = reuse(M.late_feed_files(ranked, checkpoints).join(known, "file_name", "left_anti").select("file_name"))
+        if not late.isEmpty():
+            self.ledger.append(late.select(F.lit("late").alias("kind"), F.col("file_name").alias("name"), F.lit("").alias("path"),
+                                           F.lit(0).cast("bigint").alias("version")))
+
+    def apply_profile(self, profile: str, pending: list[tuple[str, str]]) -> None:
+        """Apply files of one profile, (agency, file) in order, each against the previous file's result."""
+        if not pending:
             return
-        agencies = agencies or {}
-        others = None
-        for p in ["rest"] + PROFILE_ORDER:
-            if p != profile:
-                others = self.part(p) if others is None else others.unionByName(self.part(p))
-        # The other parts do not change while this profile's files are applied.
-        other_counts = reuse(count_master_numbers(others))
+        files = [f for _, f in pending]
         feed = reuse(self.ft.batch(profile, files))
-        for file_name in files:
-            part = self.part(profile)
-            counts = (
-                other_counts.unionByName(count_master_numbers(part))
-                .groupBy("number").agg(F.sum("n").alias("n"))
-            )
-            rows = feed.filter(F.col("source_file") == file_name)
-            result = self.ft.reconcile(profile, master=part, files=[file_name], feed=rows, counts=counts).result
-            patched = apply_patches(part, build_patches(result, self.as_of))
-            entries = [("file", file_name, profile, 0)]
-            if file_name in agencies:
-                entries.append(("checkpoint", file_name, f"{profile}/{agencies[file_name]}", 0))
-            self._write_part(profile, patched, also=entries)
-            self.applied.add(file_name)
+        last = self.entries().agg(F.coalesce(F.max("position"), F.lit(0)), F.coalesce(F.max("snapshot_version"), F.lit(0))).first()
+        position, version = last
+        part = WorkingPart(self.ft, profile, self.snapshot(), files, feed, f"{self.root}/changes", self.as_of, position)
+        for agency, name in pending:
+            result = reuse(part.reconcile([name], feed.filter(F.col("source_file") == name)).result)
+            patches = build_patches(result, self.as_of).count()
+            part.apply(result)
+            position, version = position + 1, version + (patches > 0)
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            row = (position, profile, agency, name, patches, version, part.attempt, now)
+            self.spark.createDataFrame([row], APPLIED).coalesce(1).write.mode("append").parquet(f"{self.root}/_applied")
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
-        self._ensure_parts()
         checkpoints = self.current_checkpoints()
-        self.record_late(landed, checkpoints)
-        pending = self.pending(landed, checkpoints)
-        agencies = {f: a for _p, a, f in pending}
+        ranked = reuse(self.ft.ranked.join(landed.select("file_name").distinct(), "file_name", "left_semi"))
+        self.record_late(ranked, checkpoints)
+        pending = M.pending_feed_files(ranked, checkpoints).join(self.entries().select("file_name"), "file_name", "left_anti")
+        pending = reuse(pending.select("profile", "agency", "apply_order", "file_name"))
         for profile in PROFILE_ORDER:
-            self.apply_profile(profile, [f for p, _a, f in pending if p == profile], agencies)
-
-    def checkpoints(self) -> DataFrame:
-        """The checkpoint this job advanced for each agency: its newest applied file."""
-        entries = self.ledger.entries().filter(F.col("kind") == "checkpoint")
-        parts = F.split(F.col("path"), "/")
-        return entries.groupBy(F.get(parts, 1).alias("agency"), F.get(parts, 0).alias("profile")).agg(
-            F.max_by("name", "recorded_at").alias("file_name"), F.max("recorded_at").alias("recorded_at")
-        )
+            rows = pending.filter(F.col("profile") == profile).orderBy("agency", "apply_order").collect()
+            self.apply_profile(profile, [(r["agency"], r["file_name"]) for r in rows])
 
     def run(self, data_dir: str) -> DataFrame:
+        """Apply every pending file that has landed, and return the master after them."""
         query = (
             _landing_stream(self.spark, data_dir)
             .writeStream.trigger(availableNow=True)
@@ -192,7 +136,6 @@ class BacklogReplay:
             .start()
         )
         query.awaitTermination()
-        self._ensure_parts()
         return self.snapshot()
 
 
@@ -201,5 +144,11 @@ def replay_feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With a lasting state folder (``config.state_dir``) a later run resumes where this one stopped.
     """
-    ft = FeedTables(spark, data_dir, materialize=False)
-    return BacklogReplay(ft, state_dir(spark, "replay")).run(data_dir)
+    return BacklogReplay(FeedTables(spark, data_dir, materialize=False), state_dir(spark, "replay")).run(data_dir)
+
+
+def replay_feed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the backlog and return its ledger: each applied file, the policies it patched, and the snapshot after it."""
+    replay = BacklogReplay(FeedTables(spark, data_dir, materialize=False), state_dir(spark, "replay"))
+    replay.run(data_dir)
+    return replay.entries().drop("attempt", "recorded_at")

@@ -38,3 +38,12 @@ def test_only_a_missing_ledger_is_empty(spark, tmp_path):
     (tmp_path / "ledger" / "part-broken.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         ledger.next_version("snapshot")
+
+
+def test_a_malformed_fragment_has_no_values_and_spares_its_neighbours(spark):
+    # Fragments are made up; three of them are broken on purpose.
+    good = "<Policy><PolNumber>A&amp;1</PolNumber><Deep><PlanName a='b'>Plan &lt;x&gt;</PlanName></Deep></Policy>"
+    broken = ["<Policy><PolNumber>B2</PolNumber><Deep><PlanName>P</Deep></Policy>", "<Policy><PolNumber>C3", "<Policy a='1' a='2'><Deep><PlanName>x</PlanName>&nope;</Deep></Policy>"]
+    rows = [("landing/cobalt/x.xml", n, f) for n, f in enumerate([good, *broken, good])]
+    found = read_xml_policies(spark.createDataFrame(rows, "file_name string, element_no long, fragment string")).orderBy("element_no").collect()
+    assert [(r["pol_number"], r["plan_name"]) for r in found] == [("A&1", "Plan <x>"), (None, None), (None, None), (None, None), ("A&1", "Plan <x>")]
