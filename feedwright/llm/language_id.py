@@ -29,9 +29,14 @@ UNITS = 8
 STEPS, BATCH, TRAINED = 350, 256, 32
 NO_LANGUAGE = "und"
 
+#: Letters, and number signs such as a half or a Roman eight, which ``has_letter`` tells from them.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -106,7 +111,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
         """Language, its mean probability over each whole text, and the mean of each position's highest; ``und`` and 0 without a letter."""
-        coded = [t.encode("utf-8", "surrogatepass") if t and self.languages and _LETTER.search(t) else b"" for t in texts]
+        coded = [t.encode("utf-8", "surrogatepass") if t and self.languages and has_letter(t) else b"" for t in texts]
         sizes = np.array([len(c) for c in coded])
         stretches = -(-sizes // STRETCH)
         data = np.frombuffer(b"".join(c.ljust(int(n) * STRETCH) for c, n in zip(coded, stretches, strict=True)), np.uint8).reshape(-1, STRETCH)

@@ -28,7 +28,7 @@ from feedwright.llm.tokens import encoder, tokenizer_file
 
 MAGIC = b"TOKENS8B"
 END_ID = 0
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 FILES = "part long, path string, n_docs long, n_ids long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -119,6 +119,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """Read listed files back: for each document its first id's place, its number of ids and their checksum."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # the worker may still hold the words of a writing task
         for batch in batches:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 system, inner = filesystem(path)

@@ -43,7 +43,8 @@ class WordEncoder:
         self.starts: dict[str, bytes] = {}  # exactly as given
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The batch call gives the same ids without working out each token's place in the text.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _exact(self, text: str) -> bytes:
         found = self.starts.get(text)
@@ -101,7 +102,8 @@ class WordEncoder:
         if line and head and tail and not (head[-1].isspace() or tail[0].isspace()):
             word, rest = head, [line, tail]
         core = word.rstrip(_STOPS)
-        if core != word and core and core[-1].isalpha():
+        # A last letter whose lower case ends in a mark, such as a dotted capital I, shares that mark's token with a stop.
+        if core != word and core and core[-1].isalpha() and core[-1].lower()[-1].isalpha():
             return core, [word[len(core):], *rest]
         return word, rest
 
