@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedwright.config import read_table
 from feedwright.llm.components import components
 from feedwright.llm.shingles import shingle_set
-from feedwright.llm.storage import sent_if_small, stored
+from feedwright.llm.storage import discard, sent_if_small, stored
 
 #: Links: 100 * shared >= PERCENT * united.
 PERCENT = 75
@@ -117,7 +117,8 @@ def meetings(docs: DataFrame, frequent: np.ndarray, hits: np.ndarray, parts: int
             key, name = np.concatenate(keys), np.repeat(np.array(names, np.int64), [len(k) for k in keys])
             part = (key >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
-            key, name, cuts = key[order], name[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            # Within a part half of a shingle is enough: a chance meeting costs one comparison.
+            key, name, cuts = key[order].astype(np.uint32), name[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
             return pa.RecordBatch.from_pydict({"part": pa.array(np.arange(parts), pa.int32()),
                                                "shingles": [key[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
                                                "sets": [name[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
@@ -140,7 +141,7 @@ def meetings(docs: DataFrame, frequent: np.ndarray, hits: np.ndarray, parts: int
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, names = [], []
         for batch in batches:
-            keys += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+            keys += [np.frombuffer(x.as_py(), np.uint32) for x in batch.column(1)]
             names += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
         if not keys:
             return
@@ -320,14 +321,20 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
         return sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("fine").alias(f"fine_{side}"))
 
     def whole(side: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}"))
+        return sets_left.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}"))
 
     sizes = pairs.join(described("a").drop("fine_a"), "a").join(described("b").drop("fine_b"), "b").select("a", "b", "size_a", "size_b")
     large = (F.col("size_a") > LARGE) & (F.col("size_b") > LARGE)
     finer = (sizes.filter(large).join(described("a").drop("size_a"), "a").join(described("b").drop("size_b"), "b")
              .select("a", "b", "size_a", "size_b", "fine_a", "fine_b").mapInArrow(bound, "a long, b long"))
     left = stored(sizes.filter(~large).select("a", "b").unionByName(finer), "pairs")
-    return left.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+    # Only sets that still have a pair are moved in full.
+    compared = sent_if_small(left.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
+    sets_left = sets.join(compared, "set_id", "left_semi")
+    joined = left.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "of_a", "of_b")
+    links = stored(joined.mapInArrow(compare, "a long, b long"), "links")
+    discard(sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -351,7 +358,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = stored(meetings(docs, frequent, hits, 1 + total // 1_000_000), "meetings")
     described = met.join(distinct.select("set_id", "n_shingles", "counts"), "set_id")
     pairs = stored(candidate_pairs(described, by_component=False), "pairs")
-    links = stored(verified(pairs, firsts, docs), "links")
+    links = verified(pairs, firsts, docs)
     parts = components(links)
 
     many = met.groupBy("meeting").agg(F.count("*").alias("size")).filter(F.col("size") > FEW).select("meeting")
@@ -361,7 +368,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = labelled.join(mixed, "meeting").join(distinct.select("set_id", "n_shingles", "counts"), "set_id")
     further = stored(candidate_pairs(rest, by_component=True).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not further.isEmpty():
-        parts = components(links.unionByName(stored(verified(further, firsts, docs), "links")))
+        parts = components(links.unionByName(verified(further, firsts, docs)))
 
     labels = distinct.join(parts.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     labels = labels.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from feedwright.config import shared_dir
 
+#: Tables written by ``stored`` in this session: their paths by folder name.
+_STORED: dict[str, str] = {}
+
 
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` and the path within it.
@@ -39,11 +42,20 @@ def new_file(folder: str, suffix: str) -> str:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back: computed once, safe from lost executors."""
-    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    name = f"{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(df.sparkSession)}/{name}"
     df.write.parquet(path)
+    _STORED[name] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the table behind ``df``, which ``stored`` wrote in this session, once nothing reads it any more."""
+    for name in {file.rsplit("/", 2)[-2] for file in df.inputFiles()} & _STORED.keys():
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_STORED.pop(name))
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def sent_if_small(ids: DataFrame, label: str, most: int = 1_000_000) -> DataFrame:
     """Store a narrow table of ids; of up to ``most`` rows, joins send it to all tasks instead of moving the other side."""
     ids = stored(ids, label)

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from feedwright.llm import byte_pairs, language_id, licence_scan, overlap_join, packing, simple8b, token_files, toxicity
 from feedwright.llm.shingles import shingle_set
-from feedwright.llm.storage import new_folder
-from feedwright.llm.tokens import tokenizer_file
+from feedwright.llm.storage import discard, new_folder, stored
+from feedwright.llm.tokens import WordEncoder, tokenizer_file
 
 ODD = [None, "", " ", "one", "One  two\n three", "MIT License, cc by 4.0", "don't  stop...\n\n É x", "a b " * 3000]
 SCHEMA = "doc_id long, text string, lang string, toxicity int"
@@ -149,3 +149,20 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     named = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     rows = language_id.document_languages(spark, folder).join(named, "doc_id").filter("held_out AND lang IS NOT NULL").toPandas()
     assert (rows.lang == rows.lang_pred).mean() > 0.97
+
+
+def test_words_whose_lower_case_ends_in_a_mark_and_number_signs(spark):
+    texts = [" İ,", "aİ. bİ İ!c", "½", "² Ⅷ", "½ a"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        for text in texts:
+            assert WordEncoder(tokenizer_file(name)).encode(text) == ids_of(name, text, 2)[:-1].tobytes()
+    assert [language_id.has_letter(t) for t in texts] == [True, True, False, False, True]
+
+
+def test_discard_deletes_only_stored_tables(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, own = spark.read.parquet(f"{tmp_path}/given"), stored(spark.range(3).toDF("n"), "own")
+    files = own.inputFiles()
+    discard(given)
+    discard(own)
+    assert given.count() == 3 and not any(os.path.exists(f.removeprefix("file://")) for f in files)
