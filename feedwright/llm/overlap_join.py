@@ -13,6 +13,7 @@ central one.  Only sets that are then still in different components are compared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK = 1024
 #: Up to so many sets that meet, all pairs within the bound are compared.
 FEW = 32
 NODE = 16
+#: Shingles of all sets for each part that meetings are dealt to; about a quarter of them arrive there.
+PART = 4_000_000
 
 SETS = "doc_id long, n_shingles long, set_id long, counts binary, shingle long, hits long"
 
@@ -114,14 +117,18 @@ def meetings(docs: DataFrame, frequent: np.ndarray, hits: np.ndarray, parts: int
         keys, names, size, known = [], [], 0, set()
 
         def packed() -> pa.RecordBatch:
-            key, name = np.concatenate(keys), np.repeat(np.array(names, np.int64), [len(k) for k in keys])
+            """For each part: the sets with a shingle there, how many each has, and the shingles in that order."""
+            key, owner = np.concatenate(keys), np.repeat(np.arange(len(names)), [len(k) for k in keys])
             part = (key >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             # Within a part half of a shingle is enough: a chance meeting costs one comparison.
-            key, name, cuts = key[order].astype(np.uint32), name[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            return pa.RecordBatch.from_pydict({"part": pa.array(np.arange(parts), pa.int32()),
-                                               "shingles": [key[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                                               "sets": [name[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
+            key, owner, part = key[order].astype(np.uint32), owner[order], part[order]
+            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])))
+            sizes, sets = np.diff(np.append(first, len(key))).astype(np.uint32), np.array(names, np.int64)[owner[first]]
+            numbers = np.arange(parts + 1, dtype=np.uint64)
+            return pa.RecordBatch.from_pydict({"part": pa.array(np.arange(parts), pa.int32()), **{
+                name: [values[a:b].tobytes() for a, b in pairwise(np.searchsorted(at, numbers).tolist())]
+                for name, values, at in [("shingles", key, part), ("sets", sets, part[first]), ("sizes", sizes, part[first])]}})
 
         for batch in batches:
             for text in batch.column(0):
@@ -142,7 +149,7 @@ def meetings(docs: DataFrame, frequent: np.ndarray, hits: np.ndarray, parts: int
         keys, names = [], []
         for batch in batches:
             keys += [np.frombuffer(x.as_py(), np.uint32) for x in batch.column(1)]
-            names += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
+            names += [np.repeat(np.frombuffer(x.as_py(), np.int64), np.frombuffer(n.as_py(), np.uint32)) for x, n in zip(batch.column(2), batch.column(3), strict=True)]
         if not keys:
             return
         key, name = np.concatenate(keys), np.concatenate(names)
@@ -170,7 +177,7 @@ def meetings(docs: DataFrame, frequent: np.ndarray, hits: np.ndarray, parts: int
                     label = np.full(len(both), sign + np.uint64(1 + i * blocks + j), np.uint64)
                     yield pa.RecordBatch.from_pydict({"meeting": label.view(np.int64), "set_id": both})
 
-    dealt = docs.select(F.col("text").cast("string")).mapInArrow(deal, "part int, shingles binary, sets binary")
+    dealt = docs.select(F.col("text").cast("string")).mapInArrow(deal, "part int, shingles binary, sets binary, sizes binary")
     return dealt.repartition("part").mapInArrow(meet, "meeting long, set_id long").distinct()
 
 
@@ -278,6 +285,17 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _to_bytes(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each shingle, enough to tell those of two sets apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _fine_counts(shingles: np.ndarray) -> bytes | None:
     """Counts in ``FINE`` groups for sets too large for the coarse ones to tell apart."""
     if len(shingles) <= LARGE:
@@ -296,7 +314,7 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
         columns = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("fine", pa.binary()), ("shingles", pa.binary())])
         for batch in batches:
             sets = [shingle_set(t.as_py()) for t in batch.column(0)]
-            yield pa.RecordBatch.from_pylist([{"set_id": set_id(x), "size": len(x), "fine": _fine_counts(x), "shingles": x.tobytes()} for x in sets], columns)
+            yield pa.RecordBatch.from_pylist([{"set_id": set_id(x), "size": len(x), "fine": _fine_counts(x), "shingles": _to_bytes(x)} for x in sets], columns)
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,7 +326,7 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             good = []
             for a, b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+                a, b = _from_bytes(a.as_py()), _from_bytes(b.as_py())
                 shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
                 good.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -355,7 +373,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = stored(sets.filter("set_id IS NOT NULL").groupBy("set_id")
                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts")), "distinct-sets")
     firsts = distinct.select("set_id", "doc_id")
-    met = stored(meetings(docs, frequent, hits, 1 + total // 1_000_000), "meetings")
+    met = stored(meetings(docs, frequent, hits, 1 + total // PART), "meetings")
     described = met.join(distinct.select("set_id", "n_shingles", "counts"), "set_id")
     pairs = stored(candidate_pairs(described, by_component=False), "pairs")
     links = verified(pairs, firsts, docs)
