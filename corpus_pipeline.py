@@ -7,7 +7,9 @@ folder and reads it back for the next, so a lost executor costs no more than the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.config import read_table
@@ -20,21 +22,28 @@ from feedwright.llm.tokens import tokenizer_file
 LEAST_LANGUAGE, LEAST_SURE = 0.4, 0.9
 
 
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], added: list[str], condition: str | Column) -> DataFrame:
+    """The rows of ``docs`` that meet ``condition`` on the columns ``added`` by ``judge``, with their own columns of such names."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    judged = judge(docs.withColumnsRenamed(own)).filter(condition).drop(*added)
+    return judged.withColumnsRenamed({hidden: c for c, hidden in own.items()}).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents below the toxicity threshold, learned from the table ``labels``."""
+    """Keep documents below the toxicity threshold, learned from the table ``labels``; null and empty texts are judged as empty."""
     model = toxicity.train_on(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
+    return kept_by(docs, lambda d: toxicity.score_toxicity(d, model), ["toxicity"], f"toxicity < {toxicity.TOXIC}")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in one or more languages the network recognises."""
-    found = language_id.predict_languages(docs, language_id.train_on(docs))
+    """Keep documents written in one or more languages the network recognises; texts without a letter, null ones too, go."""
+    model = language_id.train_on(docs)
     known = (F.col("lang_pred") != language_id.NO_LANGUAGE) & ((F.col("lang_score") >= LEAST_LANGUAGE) | (F.col("lang_sure") >= LEAST_SURE))
-    return found.filter(known).select(docs.columns)
+    return kept_by(docs, lambda d: language_id.predict_languages(d, model), ["lang_pred", "lang_score", "lang_sure"], known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and every text without words."""
     copies = sent_if_small(overlap_join.near_duplicates(docs).filter("component_id <> doc_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
