@@ -21,22 +21,30 @@ def expand_children(parents: DataFrame) -> DataFrame:
 
 
 def removed_ids(rows: DataFrame, seeds: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of the seeds and of every row whose parent is removed, transitively, however long the chain.
+    """Ids of the seeds and of every row below one, however long the chain of parents.
 
-    Each round joins the newly removed ids to the rows' parent links (an
-    equi join) and keeps only ids not removed before, so cycles end.  A
-    round writes only its own ids, next to those of the rounds before.
+    Round k knows the rows with a seed fewer than 2**k levels above them; every other row points at its
+    ancestor 2**k levels up.  A row whose ancestor is removed goes too, the others take over their
+    ancestor's pointer, so a chain of a thousand levels takes ten rounds.  Rows without such an ancestor
+    are settled and leave.  Rows below a cycle never run out of ancestors; they are settled once the
+    pointers have passed over as many levels as there are links.
     """
-    links = rows.select("id", "parent_id").filter(F.col("parent_id").isNotNull())
     removed = f"{folder}/removed"
-    new = cut_lineage(seeds.select("id").distinct(), spark, f"{removed}/round=0")
-    for i in itertools.count(1):
-        known = spark.read.parquet(removed).select("id")
-        if new.isEmpty():
-            return known
-        children = links.join(new.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
-        found = children.select("id").distinct().join(known, "id", "left_anti")
-        new = cut_lineage(found, spark, f"{removed}/round={i}")
+    cut_lineage(seeds.select("id").distinct(), spark, f"{removed}/round=0")
+    links = rows.filter(F.col("parent_id").isNotNull()).select("id", F.col("parent_id").alias("above"))
+    open_links = cut_lineage(links.join(spark.read.parquet(removed), "id", "left_anti"), spark, f"{folder}/links-0")
+    levels = open_links.count()
+    for k in itertools.count(1):
+        known = spark.read.parquet(removed).select(F.col("id").alias("above"))
+        if 2 ** (k - 1) > levels:
+            return known.withColumnRenamed("above", "id")
+        found = open_links.join(known, "above", "left_semi").select("id").distinct()
+        found = cut_lineage(found, spark, f"{removed}/round={k}")
+        higher = open_links.select(F.col("id").alias("above"), F.col("above").alias("_higher"))
+        rest = open_links.join(found, "id", "left_anti").join(higher, "above").select("id", F.col("_higher").alias("above"))
+        open_links = cut_lineage(rest.distinct(), spark, f"{folder}/links-{k}")
+        if open_links.isEmpty():
+            return spark.read.parquet(removed).select("id")
 
 
 def cascade_delete(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:

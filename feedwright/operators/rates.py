@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,3 +46,20 @@ def flatten_rates(responses: DataFrame, start: dt.date, end: dt.date, symbols: l
         F.explode(F.map_filter("rates", lambda k, v: F.array_contains(wanted, k))).alias("currency", "rate"),
     )
     return per_currency.select("response_id", "rate_date", "currency", "base", F.col("rate").cast("double"))
+
+
+def daily_rates(quotes: DataFrame) -> DataFrame:
+    """One rate for each calendar day of a currency pair, from its first quoted day to its last.
+
+    ``quotes`` holds base, currency, rate_date, rate, requested_at and response_id; rows without a base or
+    rate quote nothing.  The response requested last decides a day, and a day without a quote keeps the
+    rate of the latest quoted one before it.
+    """
+    quoted = quotes.filter(F.col("base").isNotNull() & F.col("rate").isNotNull())
+    newest = F.max_by("rate", F.struct("requested_at", "response_id"))
+    days = quoted.groupBy("base", "currency", F.col("rate_date").alias("quoted_on")).agg(newest.alias("rate"))
+    # The window holds a pair's quoted days, at most one row a day.
+    following = F.lead("quoted_on").over(Window.partitionBy("base", "currency").orderBy("quoted_on"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("quoted_on"))
+    return days.withColumn("_last", last).withColumn("rate_date", F.explode(F.sequence("quoted_on", "_last"))).select(
+        "base", "currency", "rate_date", "rate", "quoted_on")

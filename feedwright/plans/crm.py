@@ -10,7 +10,7 @@ from ..config import read_table, run_dir
 from ..operators import accounts as A
 from ..operators import activities as T
 from ..operators import opportunities as O
-from ..operators.rates import flatten_rates
+from ..operators.rates import daily_rates, flatten_rates
 from ..sources.sinks import Ledger, write_snapshot
 
 # Request parameters of the stored exchange-rate responses.
@@ -57,3 +57,9 @@ def cascade_delete_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_rates(read_table(spark, data_dir, "rate_responses"), RATE_START, RATE_END, RATE_SYMBOLS)
+
+
+def daily_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rate for every day and currency pair, without gaps, from responses that overlap and skip days."""
+    requested = read_table(spark, data_dir, "rate_responses").select("response_id", "requested_at")
+    return daily_rates(flatten_rate_history(spark, data_dir).join(requested, "response_id"))

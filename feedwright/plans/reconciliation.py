@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from .. import AS_OF
 from ..config import reuse, state_dir
 from ..functions import rules
-from ..functions.text import normalize_placeholder
+from ..functions.text import PLACEHOLDER, normalize_placeholder
 from ..operators import reconcile as R
 from ..operators.incomplete import incomplete_rows
+from ..operators.near_keys import suggest_matches
 from ..operators.patches import overlay
 from ..profiles import PROFILE_ORDER, PROFILES
 from ..sources import master as MS
@@ -194,6 +195,25 @@ def match_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def suggest_policy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For feed numbers that no tier paired, the policies whose match key differs by a typo or two."""
+    ft = FeedTables(spark, data_dir)
+    counts = reuse(ft.counts().filter("n > 1"))
+    frames = []
+    for p in PROFILE_ORDER:
+        prof, feed = PROFILES[p], reuse(ft.canonical(p).drop("line"))
+        scope = ft.scope(prof)
+        by_number = reuse(R.match_exact_number(prof, feed, scope, counts))
+        pairs = [by_number, R.match_composite_key(prof, R.residual_feed_rows(prof, feed, by_number, counts), scope, counts)]
+        if prof.prefix_tier:
+            pairs.append(R.match_prefix_stripped(feed, scope, by_number))
+        matched = _union(pairs).select("number").filter(F.col("number").isNotNull()).distinct()
+        open_rows = feed.filter(F.lower("number") != PLACEHOLDER.lower()).select("number", "match_key").distinct()
+        found = suggest_matches(reuse(open_rows.join(matched, "number", "left_anti")), scope)
+        frames.append(found.select(F.lit(p).alias("profile"), "number", "id", "policy_number", "distance"))
+    return _union(frames)
+
+
 def detect_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = FeedTables(spark, data_dir)
     return _union([

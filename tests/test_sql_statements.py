@@ -25,6 +25,7 @@ JOBS = {
     "number_new_accounts": crm.number_new_accounts,
     "cascade_delete_children": crm.cascade_delete_children,
     "flatten_rate_history": crm.flatten_rate_history,
+    "daily_exchange_rates": crm.daily_exchange_rates,
     "maintain_child_opportunities": children.maintain_child_opportunities,
     "case_queue_constants": cases.case_queue_constants,
     "read_fixed_width_feed": feeds.read_fixed_width_feed,
