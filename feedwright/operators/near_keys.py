@@ -47,16 +47,22 @@ def near_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """(left_key, right_key, distance) for all distinct lower-cased ``match_key`` values at most two edits apart."""
     pairs = list(combinations(range(len(BLOCK_STARTS)), 2))
 
-    def signed(rows: DataFrame, name: str, signatures: list[Column]) -> DataFrame:
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
         keys = rows.select(F.lower("match_key").alias(name)).filter(F.col(name).isNotNull()).distinct()
-        return keys.select(name, F.explode(F.array_distinct(F.array(*signatures))).alias("_signature"))
+        return keys.withColumn(f"{name}_hash", F.xxhash64(name))
 
-    key = F.col("left_key")
+    def signed(keys: DataFrame, name: str, signatures: list[Column]) -> DataFrame:
+        return keys.select(f"{name}_hash", F.explode(F.array_distinct(F.array(*signatures))).alias("_signature"))
+
+    key, left, right = F.col("left_key"), hashed(left, "left_key"), hashed(right, "right_key")
     probes = signed(left, "left_key", [_signature(key, p, m) for p in pairs for m in _moves(p)])
     index = signed(right, "right_key", [_signature(F.col("right_key"), p, (0, 0)) for p in pairs])
+    # A key has dozens of signatures, which Spark's size estimate leaves out: without the hint it may broadcast them all.
+    # They travel with the key's hash only; keys that share a hash are all measured.
+    found = probes.join(index.hint("merge"), "_signature").select("left_key_hash", "right_key_hash").distinct()
+    found = found.join(left, "left_key_hash").join(right, "right_key_hash")
     distance = F.levenshtein("left_key", "right_key", MOST_EDITS)
-    found = probes.join(index, "_signature").select("left_key", "right_key", distance.alias("distance"))
-    return found.filter(F.col("distance") >= 0).distinct()
+    return found.select("left_key", "right_key", distance.alias("distance")).filter(F.col("distance") >= 0)
 
 
 def suggest_matches(feed: DataFrame, scope: DataFrame) -> DataFrame:

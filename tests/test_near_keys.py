@@ -46,6 +46,14 @@ def test_all_keys_within_two_edits_are_found(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want) > 200
 
 
+def test_signatures_are_not_gathered_on_the_driver(spark):
+    keys = spark.createDataFrame([(k,) for k in made_up_keys()[1]], "match_key string")
+    found = near_keys(keys, keys)
+    assert found.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_signature" in plan and "BroadcastHashJoin [_signature" not in plan
+
+
 def test_a_number_gets_its_smallest_distance_to_each_policy(spark):
     feed = spark.createDataFrame([("n1", "abcd"), ("n1", "abcx"), ("n2", "ABCD"), ("n3", None), ("n4", "other key")], "number string, match_key string")
     scope = spark.createDataFrame([("p1", "7", "abcx"), ("p2", "Unknown", "abcx"), ("p3", "8", None)], "id string, number string, match_key string")
