@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import manifest as M
@@ -52,13 +52,28 @@ def feed_lag_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD = r"[\p{L}\p{N}-]+"
 
 
-def _pieces(units: DataFrame, column: str, lengths: list[int]) -> DataFrame:
-    """(file, unit, piece) for every substring of ``column`` whose length is in ``lengths``."""
-    sized = units.select("file_name", "unit", column,
-                         F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
-    sized = sized.filter(F.length(column) >= F.col("n"))
-    subs = F.expr(f"transform(sequence(1, length({column}) - n + 1), p -> substring({column}, p, n))")
-    return sized.select("file_name", "unit", F.explode(F.array_distinct(subs)).alias("piece"))
+def _shape(text: Column) -> Column:
+    """``text`` with each character replaced by its kind: digit, capital, small letter, hyphen or other."""
+    for kind, sign in (("[0-9]", "9"), ("[A-Z]", "A"), ("[a-z]", "a"), ("[^9Aa-]", "~")):
+        text = F.regexp_replace(text, kind, sign)
+    return text
+
+
+def _ends(shape: Column, start: Column, length: Column) -> Column:
+    """The length of a substring and the kinds of its first and last two characters, as one text."""
+    few = F.least(F.lit(2), length)
+    return F.concat_ws(" ", length.cast("string"), F.substring(shape, start, few), F.substring(shape, start + length - few, few))
+
+
+def _pieces(units: DataFrame, column: str, ends: list[tuple[int, str]]) -> DataFrame:
+    """(file, unit, piece) for every substring of ``column`` with one of the lengths and ``ends``."""
+    n, lengths = F.col("n"), sorted({length for length, _ in ends})
+    sized = units.select("file_name", "unit", column, _shape(F.col(column)).alias("shape"),
+                         F.explode(F.array(*[F.lit(length) for length in lengths])).alias("n"))
+    known = F.array(*[F.lit(e) for _, e in ends])
+    starts = F.filter(F.sequence(F.lit(1), F.length(column) - n + 1), lambda p: F.array_contains(known, _ends(F.col("shape"), p, n)))
+    subs = F.transform(starts, lambda p: F.substring(F.col(column), p, n))
+    return sized.filter(F.length(column) >= n).select("file_name", "unit", F.explode(F.array_distinct(subs)).alias("piece"))
 
 
 def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -69,11 +84,13 @@ def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame
     word (a maximal run of letters, digits and hyphens); every occurrence of
     the token contains its anchor inside one word of the text.  Texts are
     split into words, the words yield their substrings of the anchor
-    lengths, and those join the anchors by equality.  A token that is a
-    single word needs no further check; any other token is confirmed with
-    ``contains`` on the few candidate texts.  Tokens without a word
-    character fall back to substrings of the whole text.  Only the distinct
-    anchor lengths (small integers) reach the driver.
+    lengths, and those join the anchors by equality.  Substrings that begin
+    or end with other kinds of characters than any anchor of their length
+    are left out before the join, which spares moving most of the text.  A
+    token that is a single word needs no further check; any other token is
+    confirmed with ``contains`` on the few candidate texts.  Tokens without
+    a word character fall back to substrings of the whole text.  Only the
+    distinct anchor lengths and kinds of ends reach the driver.
     """
     tokens = tokens.filter(F.col("token").isNotNull() & (F.length("token") > 0)).distinct()
     words_of = F.regexp_extract_all(F.col("token"), F.lit(WORD), 0)
@@ -82,19 +99,22 @@ def search_texts(feed_lines: DataFrame, policy_xml: DataFrame, tokens: DataFrame
         "anchor", F.coalesce(F.col("anchor"), F.col("token"))
     )
     tokens = tokens.withColumn("whole_text", ~F.col("token").rlike(WORD))
-    lengths = tokens.groupBy("whole_text").agg(F.collect_set(F.length("anchor")).alias("n")).collect()
-    by_kind = {r["whole_text"]: sorted(r["n"]) for r in lengths}
+    length = F.length("anchor")
+    ends = tokens.select("whole_text", length.alias("n"), _ends(_shape(F.col("anchor")), F.lit(1), length).alias("ends")).distinct()
+    by_kind: dict[bool, list[tuple[int, str]]] = {}
+    for r in ends.collect():
+        by_kind.setdefault(r["whole_text"], []).append((r["n"], r["ends"]))
     texts = feed_lines.select("file_name", F.col("line_no").alias("unit"), F.col("line").alias("text")).unionByName(
         policy_xml.select("file_name", F.col("element_no").alias("unit"), F.col("fragment").alias("text"))
-    ).dropDuplicates(["file_name", "unit"])
+    )
     found = []
     if by_kind.get(False):
-        words = texts.select("file_name", "unit", "text",
+        words = texts.select("file_name", "unit",
                              F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("w"))
-        pieces = _pieces(words.select("file_name", "unit", "w"), "w", by_kind[False])
+        pieces = _pieces(words, "w", by_kind[False])
         found.append(pieces.join(tokens.filter(~F.col("whole_text")), F.col("piece") == F.col("anchor")))
     if by_kind.get(True):
-        pieces = _pieces(texts.select("file_name", "unit", "text"), "text", by_kind[True])
+        pieces = _pieces(texts, "text", by_kind[True])
         found.append(pieces.join(tokens.filter(F.col("whole_text")), F.col("piece") == F.col("anchor")))
     hits = found[0]
     for f in found[1:]:
