@@ -24,7 +24,7 @@ LATE_PATCHES = ("id string, profile string, source_file string, number string, s
 
 def unrivalled_changes(ft: FeedTables, profile: str, files: list[str], master: DataFrame) -> DataFrame:
     """The changes that each of ``files``, reconciled alone, makes to policies that no newer file mentions."""
-    changes = reuse(_union([ft.reconcile(profile, master=master, files=[f]).result.withColumn("source_file", F.lit(f)) for f in files]))
+    changes = reuse(ft.reconcile(profile, master=master, files=files, by_file=True).result)
     changed = ft.scope(PROFILES[profile], master).join(changes.select("id"), "id", "left_semi").select("id", "number", "match_key")
     newest = newest_mentions(PROFILES[profile], reuse(changed), landed_reports(ft, profile))
     dated = changes.withColumn("_at", F.struct(M.file_date(profile, F.col("source_file")).alias("report_date"), "source_file"))

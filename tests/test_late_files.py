@@ -58,3 +58,11 @@ def test_late_files_apply_once_and_undo_nothing(spark, small_dir, tmp_path):
                 want[patch["id"]] = (name, patch["number"], patch["status"])
     assert want
     assert {i: (r["source_file"], r["number"], r["status"]) for i, r in found.items()} == want
+
+
+def test_late_files_are_reconciled_in_one_plan(spark, small_dir, monkeypatch):
+    ft, calls = FeedTables(spark, small_dir), []
+    names = [r[0] for r in ft.ranked_names.filter(F.col("profile") == "delimited").select("file_name").limit(4).collect()]
+    reconcile = ft.reconcile
+    monkeypatch.setattr(ft, "reconcile", lambda *a, **k: calls.append(1) or reconcile(*a, **k))
+    assert late.unrivalled_changes(ft, "delimited", names, ft.policies).count() and len(names) == 4 and len(calls) == 1
