@@ -2,21 +2,24 @@
 
 The landing tables are read as a file stream; each micro-batch names the
 files that landed.  Files pending after their agency's checkpoint are
-applied one at a time — per profile, by agency and name order — because
-each file must see the master as the previous file left it (a backfilled
-number or a new status changes how the next file matches).
-
-The master is never rewritten.  It is the given table plus one small table
-of changed policies for each applied file, merged when it is read.  One
-entry in the ledger records a file together with its changes, so a file
-whose job was stopped has no effect and is applied by the next run, and one
-in the ledger is never applied again.  Late files (landed after the
+applied in order — per profile, by agency and name order — because each
+file must see the master as the previous file left it (a backfilled number
+or a new status changes how the next file matches).  Files that speak of
+different policies cannot affect each other and are applied together.
+
+The master is never rewritten.  It is the given table plus small tables of
+changed policies, merged when it is read.  One write to the ledger records
+a profile's files together with their changes, so files whose job was
+stopped have no effect and are applied by the next run, and those in the
+ledger are never applied again.  Late files (landed after the
 checkpoint passed their name) are listed but not applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +102,7 @@ class BacklogReplay:
                                            F.lit(0).cast("bigint").alias("version")))
 
     def apply_profile(self, profile: str, pending: list[tuple[str, str]]) -> None:
-        """Apply files of one profile, (agency, file) in order, each against the previous file's result."""
+        """Apply files of one profile, (agency, file) in order, each as if against the previous file's result."""
         if not pending:
             return
         files = [f for _, f in pending]
@@ -107,14 +110,17 @@ class BacklogReplay:
         last = self.entries().agg(F.coalesce(F.max("position"), F.lit(0)), F.coalesce(F.max("snapshot_version"), F.lit(0))).first()
         position, version = last
         part = WorkingPart(self.ft, profile, self.snapshot(), files, feed, f"{self.root}/changes", self.as_of, position)
-        for agency, name in pending:
-            result = reuse(part.reconcile([name], feed.filter(F.col("source_file") == name)).result)
-            patches = build_patches(result, self.as_of).count()
-            part.apply(result)
-            position, version = position + 1, version + (patches > 0)
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            row = (position, profile, agency, name, patches, version, part.attempt, now)
-            self.spark.createDataFrame([row], APPLIED).coalesce(1).write.mode("append").parquet(f"{self.root}/_applied")
+        order = self.spark.createDataFrame([(f, n) for n, f in enumerate(files)], "source_file string, position long")
+        found = [build_patches(result, self.as_of, "source_file") for result in part.in_turns(reuse(order))]
+        patches: Counter[str] = Counter()
+        if found:
+            counts = reduce(DataFrame.unionByName, found).groupBy("source_file").count()
+            patches.update({r["source_file"]: r["count"] for r in counts.collect()})
+        now, rows = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), []
+        for position, (agency, name) in enumerate(pending, position + 1):
+            version += patches[name] > 0
+            rows.append((position, profile, agency, name, patches[name], version, part.attempt, now))
+        self.spark.createDataFrame(rows, APPLIED).coalesce(1).write.mode("append").parquet(f"{self.root}/_applied")
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
         checkpoints = self.current_checkpoints()
