@@ -6,17 +6,19 @@ from feedwright import AS_OF
 from feedwright.config import reuse
 from feedwright.operators.patches import apply_patches, build_patches
 from feedwright.operators.turns import with_turns
+from feedwright.plans import files
 from feedwright.plans.context import FeedTables
 from feedwright.plans.working import WorkingPart
-from feedwright.profiles import PROFILES
+from feedwright.profiles import PROFILE_ORDER, PROFILES
 from feedwright.sources.master import MASTER_COLUMNS
+from feedwright.streaming import replay
 
 from .compare import rows_of_spark
 
 
 def turns_of(spark, profile, rows, policies, counts):
-    files = sorted({r[0] for r in rows})
-    order = spark.createDataFrame([(f, n) for n, f in enumerate(files)], "source_file string, position long")
+    names = sorted({r[0] for r in rows})
+    order = spark.createDataFrame([(f, n) for n, f in enumerate(names)], "source_file string, position long")
     found = with_turns(PROFILES[profile], spark.createDataFrame(rows, "source_file string, row_no long, number string, match_key string"),
                        spark.createDataFrame(policies, "number string, match_key string"), spark.createDataFrame(counts, "number string, n long"), order)
     return {(r["source_file"], r["row_no"]): r["turn"] for r in found.collect()}
@@ -52,3 +54,17 @@ def test_turns_equal_file_after_file(spark, small_dir, tmp_path):
             master = reuse(apply_patches(master, patches))
         assert found == sorted(want) and len(results) < len(names)
         assert rows_of_spark(part.policies()) == rows_of_spark(master.join(reached, "id", "left_semi").select(*MASTER_COLUMNS))
+
+
+def test_ledger_numbers_every_pending_file_in_order(spark, small_dir, monkeypatch):
+    turns, in_turns = [], WorkingPart.in_turns
+    monkeypatch.setattr(WorkingPart, "in_turns", lambda part, order: (turns.append(1) or result for result in in_turns(part, order)))
+    ledger = replay.replay_feed_ledger(spark, small_dir).orderBy("position").collect()
+    pending = files.pending_feed_files(spark, small_dir).collect()
+    pending.sort(key=lambda r: (PROFILE_ORDER.index(r["profile"]), r["agency"], r["apply_order"]))
+    assert [(r["position"], r["file_name"]) for r in ledger] == [(n, r["file_name"]) for n, r in enumerate(pending, 1)]
+    version = 0
+    for r in ledger:
+        version += r["patches"] > 0
+        assert r["snapshot_version"] == version
+    assert version and len(turns) < len(ledger)
