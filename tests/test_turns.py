@@ -1,5 +1,7 @@
 """Files applied together give the same master as one after the other.  All rows are made up for the tests."""
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from feedwright import AS_OF
@@ -59,8 +61,11 @@ def test_turns_equal_file_after_file(spark, small_dir, tmp_path):
 def test_ledger_numbers_every_pending_file_in_order(spark, small_dir, monkeypatch):
     turns, in_turns = [], WorkingPart.in_turns
     monkeypatch.setattr(WorkingPart, "in_turns", lambda part, order: (turns.append(1) or result for result in in_turns(part, order)))
-    ledger = replay.replay_feed_ledger(spark, small_dir).orderBy("position").collect()
     pending = files.pending_feed_files(spark, small_dir).collect()
+    # Every carrier's files are read at the same time: none goes on before all have begun.
+    begun, batch = Barrier(len({r["profile"] for r in pending}), timeout=120), FeedTables.batch
+    monkeypatch.setattr(FeedTables, "batch", lambda *args: (begun.wait(), batch(*args))[1])
+    ledger = replay.replay_feed_ledger(spark, small_dir).orderBy("position").collect()
     pending.sort(key=lambda r: (PROFILE_ORDER.index(r["profile"]), r["agency"], r["apply_order"]))
     assert [(r["position"], r["file_name"]) for r in ledger] == [(n, r["file_name"]) for n, r in enumerate(pending, 1)]
     version = 0
